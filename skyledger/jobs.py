@@ -234,3 +234,241 @@ def rating_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_rating_by_precipitation(spark: SparkSession, data_dir: str,
                                     fraction: float = 0.1) -> DataFrame:
     return reports.sampled_rating_by_precipitation(_fd(spark, data_dir), fraction)
+
+
+# ---------------------------------------------------------------- weather quality
+
+def _feeds(spark, data_dir):
+    raw = RawTables(spark, data_dir)
+    return raw.daily_temperature, raw.daily_precipitation
+
+
+def quarantine_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather feed rows dropped or read as missing, with a reason; stored apart."""
+    from skyledger.plans import weather
+    out = weather.quarantine_weather(*_feeds(spark, data_dir))
+    return _stored(spark, data_dir, "quarantine_weather", out)
+
+
+def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans import weather
+    return weather.weather_coverage_gaps(*_feeds(spark, data_dir))
+
+
+def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans import weather
+    return weather.station_monthly_climate(clean_weather(spark, data_dir))
+
+
+def fill_temperature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans import weather
+    return weather.fill_temperature_gaps(clean_weather(spark, data_dir))
+
+
+def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid date range and valid/invalid counts of each dated raw source."""
+    from skyledger.functions.dates import parse_compact_date, review_day
+    from skyledger.plans.weather import date_bounds_of
+    raw = RawTables(spark, data_dir)
+    r = date_bounds_of(raw.review.select(review_day(F.col("date")).alias("day")), "review")
+    t = date_bounds_of(raw.daily_temperature.select(
+        parse_compact_date(F.col("date")).alias("day")), "daily_temperature")
+    p = date_bounds_of(raw.daily_precipitation.select(
+        parse_compact_date(F.col("date")).alias("day")), "daily_precipitation")
+    return r.unionByName(t).unionByName(p)
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new committed snapshot of table ``name`` and read it back."""
+    store = TableStore(spark, warehouse_for(spark, data_dir, name))
+    build_id = store.new_build_id()
+    store.write(build_id, name, df, partition_by=partition_by)
+    out = store.read(name, build_id)
+    store.commit(build_id, {name: out.count()})
+    return out.select(*df.columns)
+
+
+# ---------------------------------------------------------------- listings and reviews
+
+def quarantine_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews that can never become facts, one row per reason; stored apart."""
+    from skyledger.plans.reviews import quarantine_reasons
+    return _stored(spark, data_dir, "quarantine_reviews",
+                   quarantine_reasons(RawTables(spark, data_dir).review))
+
+
+def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, de-duplicated reviews stored by review year; failing rows stored apart."""
+    from skyledger.plans.reviews import ingest_reviews as ingest
+    from skyledger.plans.reviews import quarantine_reasons
+    raw = RawTables(spark, data_dir)
+    _stored(spark, data_dir, "quarantine_reviews", quarantine_reasons(raw.review))
+    clean = ingest(raw.review).withColumn("review_year", F.year("review_date"))
+    out = _stored(spark, data_dir, "reviews", clean, partition_by=["review_year"])
+    return out.drop("review_year")
+
+
+def ingest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, de-duplicated listings with normalised places, stored as a table."""
+    from skyledger.plans.listings import ingest_businesses as ingest
+    return _stored(spark, data_dir, "listings", ingest(RawTables(spark, data_dir).business))
+
+
+def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans.reviews import orphan_reviews as orphans
+    raw = RawTables(spark, data_dir)
+    return orphans(raw.review, raw.business, raw.reviewer)
+
+
+def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans.listings import located
+    from skyledger.plans.listings import nearest_station as nearest
+    raw = RawTables(spark, data_dir)
+    return nearest(located(raw.business), raw.weather_station)
+
+
+def _city_inputs(spark, data_dir):
+    raw = RawTables(spark, data_dir)
+    return raw.review, raw.business, raw.weather_station, clean_weather(spark, data_dir)
+
+
+def city_rating_by_precipitation(spark: SparkSession, data_dir: str,
+                                 pattern: str | None = WarehouseParams().pattern) -> DataFrame:
+    from skyledger.plans import activity
+    return activity.city_rating_by_precipitation(*_city_inputs(spark, data_dir), pattern)
+
+
+def city_rating_by_temperature(spark: SparkSession, data_dir: str,
+                               pattern: str | None = WarehouseParams().pattern) -> DataFrame:
+    from skyledger.plans import activity
+    return activity.city_rating_by_temperature(*_city_inputs(spark, data_dir), pattern)
+
+
+def city_monthly_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans import activity
+    raw = RawTables(spark, data_dir)
+    return activity.city_monthly_reviews(raw.review, raw.business)
+
+
+def restaurant_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans import activity
+    return activity.restaurant_monthly_ratings(RawTables(spark, data_dir).review)
+
+
+def reviewer_activity_vs_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans import activity
+    raw = RawTables(spark, data_dir)
+    return activity.reviewer_activity_vs_profile(raw.review, raw.reviewer)
+
+
+def approx_distinct_reviewers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans import activity
+    return activity.approx_distinct_reviewers_by_month(RawTables(spark, data_dir).review)
+
+
+def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans import activity
+    return activity.approx_review_length_quantiles(RawTables(spark, data_dir).review)
+
+
+# ---------------------------------------------------------------- profiling and checks
+
+PROFILED_TABLES = ["business", "review", "reviewer", "weather_station", "daily_temperature",
+                   "daily_precipitation"]
+
+
+def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans.profiling import profile_columns
+    from skyledger.sources.tables import read_raw_as_is
+    parts = [profile_columns(read_raw_as_is(spark, data_dir, t), t) for t in PROFILED_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans.profiling import repeated_keys
+    raw = RawTables(spark, data_dir)
+    station_day = F.concat(F.col("station_id"), F.lit("|"), F.col("date"))
+    parts = [repeated_keys(raw.business, "business", F.col("business_id")),
+             repeated_keys(raw.review, "review", F.col("review_id")),
+             repeated_keys(raw.reviewer, "reviewer", F.col("user_id")),
+             repeated_keys(raw.daily_temperature, "daily_temperature", station_day),
+             repeated_keys(raw.daily_precipitation, "daily_precipitation", station_day)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Columns the build reads from each input, and those without which it cannot run.
+NEEDED_COLUMNS = {
+    "business": ["business_id", "name", "categories", "city", "state", "postal_code", "latitude",
+                 "longitude", "stars", "review_count"],
+    "review": ["review_id", "user_id", "business_id", "stars", "date"],
+    "daily_temperature": ["station_id", "date", "min", "max"],
+    "daily_precipitation": ["station_id", "date", "precipitation"],
+}
+REQUIRED_COLUMNS = {
+    "business": ["business_id", "state", "city"],
+    "review": ["review_id", "business_id", "date"],
+    "daily_temperature": ["station_id", "date"],
+    "daily_precipitation": ["station_id", "date"],
+}
+
+
+def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans.profiling import required_column_report
+    from skyledger.sources.tables import read_raw_as_is
+    parts = [required_column_report(read_raw_as_is(spark, data_dir, t), t, NEEDED_COLUMNS[t],
+                                    REQUIRED_COLUMNS[t]) for t in NEEDED_COLUMNS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per field of the in-range selected reviews, before key lookups drop rows."""
+    from skyledger.operators.checks import null_counts
+    b = build(spark, data_dir)
+    start, end = b.range
+    return null_counts(warehouse.in_range(b.reviews, start, end),
+                       ["review_id", "user_id", "business_id", "stars", "date"])
+
+
+def stage_counts(spark: SparkSession, data_dir: str,
+                 params: WarehouseParams = WarehouseParams()) -> DataFrame:
+    """Rows left after each build stage, for monitoring (one aggregation per source)."""
+    from skyledger.plans.listings import city_test, flattened, state_test
+    from skyledger.functions.text import category_matches
+    b = build(spark, data_dir, params)
+    raw = b.raw
+    listing_flags = flattened(raw.business).select(
+        state_test(params.state).alias("s"),
+        (state_test(params.state) & city_test(params.city)).alias("c"),
+        (state_test(params.state) & city_test(params.city)
+         & (category_matches(F.col("categories"), params.pattern) if params.pattern
+            else F.lit(True))).alias("k"))
+    lc = listing_flags.agg(F.count_if("s").alias("s"), F.count_if("c").alias("c"),
+                           F.count_if("k").alias("k")).first()
+    raw_b = raw.business.count()
+    raw_r = raw.review.count()
+    from skyledger.operators.joins import join_checked
+    of_selected = (join_checked(raw.review.select("review_id", "business_id"),
+                                b.listings.select("business_id"), "business_id", "left_semi",
+                                small_rows=b.listing_rows)
+                   .select("review_id").distinct().count())
+    start, end = b.range
+    rc = b.reviews.agg(F.count(F.lit(1)).alias("dated"),
+                       F.count_if(F.col("date").between(F.lit(start), F.lit(end))).alias("rng")
+                       ).first()
+    counts = [("raw_businesses", raw_b), ("raw_reviews", raw_r), ("state_match", lc["s"]),
+              ("city_match", lc["c"]), ("category_match", lc["k"]),
+              ("reviews_of_selected", of_selected), ("reviews_dated", rc["dated"]),
+              ("reviews_in_range", rc["rng"]), ("fact_rows", b.facts.count()),
+              ("weather_days", b.weather.count()), ("dim_date_days", (end - start).days + 1),
+              ("restaurants", b.listing_rows), ("users", warehouse.first_reviews(b.reviews).count())]
+    return spark.createDataFrame([(k, int(v)) for k, v in counts], "stage string, row_count bigint")
