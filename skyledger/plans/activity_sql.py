@@ -163,3 +163,75 @@ SELECT column_name, null_rows, total_rows FROM (
          count(*) FILTER (WHERE date IS NULL) AS date, count(*) AS total_rows
   FROM reviews, bounds WHERE date BETWEEN start_date AND end_date)
 UNPIVOT (null_rows FOR column_name IN (review_id, user_id, business_id, stars, date))"""
+
+# Columns of the six raw tables, in order, with whether each is text.
+_RAW_COLUMNS = {
+    "business": [("business_id", 1), ("name", 1), ("address", 1), ("city", 1), ("state", 1),
+                 ("postal_code", 1), ("latitude", 0), ("longitude", 0), ("stars", 0),
+                 ("review_count", 0), ("is_open", 0), ("categories", 1)],
+    "review": [("review_id", 1), ("user_id", 1), ("business_id", 1), ("stars", 0), ("useful", 0),
+               ("funny", 0), ("cool", 0), ("text", 1), ("date", 1)],
+    "reviewer": [("user_id", 1), ("name", 1), ("review_count", 0), ("member_since", 1),
+                 ("friends", 0), ("useful", 0), ("fans", 0), ("average_stars", 0), ("elite", 1)],
+    "weather_station": [("station_id", 1), ("name", 1), ("city", 1), ("state", 1), ("latitude", 0),
+                        ("longitude", 0), ("elevation_m", 0)],
+    "daily_temperature": [("station_id", 1), ("date", 1), ("min", 1), ("max", 1),
+                          ("normal_min", 1), ("normal_max", 1)],
+    "daily_precipitation": [("station_id", 1), ("date", 1), ("precipitation", 1),
+                            ("precipitation_normal", 1)],
+}
+
+
+def _profile_one(table: str, column: str, text: int) -> str:
+    blank = (f"count(*) FILTER (WHERE {_strip(column)} = '')" if text
+             else "CAST(NULL AS BIGINT)")
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) - count({column}) AS null_rows, {blank} AS blank_rows, "
+            f"count(DISTINCT {column}) AS distinct_values FROM {table}")
+
+
+PROFILE_RAW_COLUMNS_SQL = "\nUNION ALL\n".join(
+    _profile_one(t, c, x) for t, cols in _RAW_COLUMNS.items() for c, x in cols)
+
+
+def _repeats(table: str, key: str) -> str:
+    return (f"SELECT '{table}' AS table_name, k AS key_value, count(*) AS rows, "
+            f"count(DISTINCT r) AS distinct_rows "
+            f"FROM (SELECT {key} AS k, t AS r FROM {table} t) WHERE k IS NOT NULL "
+            f"GROUP BY k HAVING count(*) > 1")
+
+
+CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join([
+    _repeats("business", "business_id"), _repeats("review", "review_id"),
+    _repeats("reviewer", "user_id"),
+    _repeats("daily_temperature", "station_id || '|' || date"),
+    _repeats("daily_precipitation", "station_id || '|' || date")])
+
+STAGE_COUNTS_SQL = "WITH " + WAREHOUSE_CTE + """,
+flags AS (SELECT state = 'NV' AS s, state = 'NV' AND lower(""" + _strip("city") + """) = 'reno' AS c
+          FROM b_flat)
+SELECT 'raw_businesses' AS stage, (SELECT count(*) FROM business) AS row_count
+UNION ALL SELECT 'raw_reviews', (SELECT count(*) FROM review)
+UNION ALL SELECT 'state_match', (SELECT count(*) FILTER (WHERE s) FROM flags)
+UNION ALL SELECT 'city_match', (SELECT count(*) FILTER (WHERE c) FROM flags)
+UNION ALL SELECT 'category_match', (SELECT count(*) FROM listings)
+UNION ALL SELECT 'reviews_of_selected', (SELECT count(DISTINCT review_id) FROM review
+                                         WHERE business_id IN (SELECT business_id FROM listings))
+UNION ALL SELECT 'reviews_dated', (SELECT count(*) FROM reviews)
+UNION ALL SELECT 'reviews_in_range', (SELECT count(*) FROM reviews, bounds
+                                      WHERE date BETWEEN start_date AND end_date)
+UNION ALL SELECT 'fact_rows', (SELECT count(*) FROM fact_reviews)
+UNION ALL SELECT 'weather_days', (SELECT count(*) FROM weather)
+UNION ALL SELECT 'dim_date_days', (SELECT count(*) FROM dim_date)
+UNION ALL SELECT 'restaurants', (SELECT count(*) FROM dim_restaurant)
+UNION ALL SELECT 'users', (SELECT count(*) FROM dim_user)"""
+
+APPROX_DISTINCT_EXACT_SQL = f"""
+SELECT CAST(year(d) AS BIGINT) AS year, CAST(month(d) AS BIGINT) AS month,
+       CAST(count(DISTINCT user_id) AS DOUBLE) AS exact_users
+FROM (SELECT user_id, {_review_day('date')} AS d FROM review)
+WHERE d IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL"""
+
+REVIEW_LENGTHS_SQL = """
+SELECT stars, length(text) AS n FROM (SELECT DISTINCT review_id, stars, text FROM review)
+WHERE stars IS NOT NULL"""

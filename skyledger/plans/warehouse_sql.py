@@ -175,3 +175,96 @@ m AS (SELECT year, month, count(*) AS days, count(*) FILTER (WHERE had_precipita
 r AS (SELECT year, month, count(*) AS num_reviews, avg(rating) AS average_rating FROM fd GROUP BY ALL)
 SELECT m.*, COALESCE(r.num_reviews, 0) AS num_reviews, r.average_rating
 FROM m LEFT JOIN r USING (year, month)"""
+
+ROLLING_RATING_7DAY_SQL = "WITH " + WAREHOUSE_CTE + """,
+per_day AS (SELECT d.date_key, d.full_date, d.had_precipitation, count(f.review_id) AS n,
+                   sum(f.rating) AS s
+            FROM dim_date d LEFT JOIN fact_reviews f USING (date_key) GROUP BY ALL)
+SELECT date_key, CAST(sum(n) OVER w AS BIGINT) AS reviews_7d,
+       sum(s) OVER w / nullif(sum(n) OVER w, 0) AS avg_rating_7d,
+       CAST(sum(CAST(had_precipitation AS INTEGER)) OVER w AS BIGINT) AS wet_days_7d,
+       CAST(count(*) OVER w AS BIGINT) AS window_days
+FROM per_day
+WINDOW w AS (ORDER BY full_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)"""
+
+RATING_HISTOGRAM_BY_BAND_SQL = _W + f"""
+SELECT temp_range, rating, num_reviews, num_reviews / sum(num_reviews) OVER (PARTITION BY temp_range) AS share
+FROM (SELECT {_BAND} AS temp_range, rating, count(*) AS num_reviews
+      FROM fd WHERE max_temp_c IS NOT NULL GROUP BY ALL)"""
+
+TEMPERATURE_BAND_BY_WEEKEND_SQL = _W + f"""
+SELECT {_BAND} AS temp_range, is_weekend, count(*) AS num_reviews, avg(rating) AS average_rating
+FROM fd WHERE max_temp_c IS NOT NULL GROUP BY ALL ORDER BY min(max_temp_c), is_weekend"""
+
+YEARLY_RATING_BY_PRECIPITATION_SQL = _W + """
+SELECT year, had_precipitation, num_reviews, average_rating,
+       num_reviews / sum(num_reviews) OVER (PARTITION BY year) AS share_of_year
+FROM (SELECT year, had_precipitation, count(*) AS num_reviews, avg(rating) AS average_rating
+      FROM fd GROUP BY year, had_precipitation)
+ORDER BY year, had_precipitation"""
+
+RATING_BY_DAY_OF_WEEK_SQL = _W + """
+SELECT day_of_week, day_name, count(*) AS num_reviews, avg(rating) AS average_rating,
+       avg(CAST(had_precipitation AS DOUBLE)) AS wet_fraction
+FROM fd GROUP BY ALL ORDER BY day_of_week"""
+
+_SPLIT = """
+SELECT {key_cols}, count(*) FILTER (WHERE had_precipitation) AS wet_reviews,
+       count(*) FILTER (WHERE NOT had_precipitation) AS dry_reviews,
+       avg(rating) FILTER (WHERE had_precipitation) AS wet_avg,
+       avg(rating) FILTER (WHERE NOT had_precipitation) AS dry_avg,
+       avg(rating) FILTER (WHERE had_precipitation) - avg(rating) FILTER (WHERE NOT had_precipitation) AS gap
+FROM fd JOIN {dim} USING ({join_key}) GROUP BY ALL
+HAVING count(*) FILTER (WHERE had_precipitation) > 0 AND count(*) FILTER (WHERE NOT had_precipitation) > 0"""
+
+RESTAURANT_WET_DRY_GAP_SQL = _W + _SPLIT.format(
+    key_cols="restaurant_key, business_id", dim="dim_restaurant", join_key="restaurant_key")
+
+REVIEWER_WEATHER_SENSITIVITY_SQL = _W + _SPLIT.format(
+    key_cols="user_key, user_id", dim="dim_user", join_key="user_key")
+
+LISTING_VS_REVIEW_STARS_SQL = _W + """
+SELECT restaurant_key, business_id, business_stars, business_review_count, count(*) AS num_reviews,
+       avg(rating) AS mean_rating, avg(rating) - business_stars AS difference
+FROM fact_reviews JOIN dim_restaurant USING (restaurant_key)
+GROUP BY restaurant_key, business_id, business_stars, business_review_count"""
+
+TOP_RESTAURANTS_BY_REVIEWS_SQL = _W + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, business_id) AS BIGINT) AS rank,
+       restaurant_key, business_id, name, count(*) AS num_reviews, avg(rating) AS average_rating
+FROM fact_reviews JOIN dim_restaurant USING (restaurant_key)
+GROUP BY restaurant_key, business_id, name ORDER BY rank LIMIT 10"""
+
+CATEGORY_RATING_BY_PRECIPITATION_SQL = _W + """,
+cats AS (SELECT DISTINCT restaurant_key, lower(""" + _strip("c") + """) AS category
+         FROM dim_restaurant, unnest(string_split(categories, ',')) AS u(c))
+SELECT category, had_precipitation, count(*) AS num_reviews, avg(rating) AS average_rating
+FROM fd JOIN cats USING (restaurant_key) WHERE category <> '' GROUP BY ALL"""
+
+PRECIPITATION_RATING_TTEST_SQL = _W + """,
+g AS (SELECT count(*) FILTER (WHERE had_precipitation) AS n_wet,
+             count(*) FILTER (WHERE NOT had_precipitation) AS n_dry,
+             avg(rating) FILTER (WHERE had_precipitation) AS mean_wet,
+             avg(rating) FILTER (WHERE NOT had_precipitation) AS mean_dry,
+             var_samp(rating) FILTER (WHERE had_precipitation) AS var_wet,
+             var_samp(rating) FILTER (WHERE NOT had_precipitation) AS var_dry FROM fd)
+SELECT *, CASE WHEN n_wet >= 2 AND n_dry >= 2 AND NOT (var_wet = 0 AND var_dry = 0)
+               THEN (mean_wet - mean_dry) / sqrt(var_wet / n_wet + var_dry / n_dry) END AS t,
+       CASE WHEN n_wet >= 2 AND n_dry >= 2 AND NOT (var_wet = 0 AND var_dry = 0)
+            THEN pow(var_wet / n_wet + var_dry / n_dry, 2)
+                 / (pow(var_wet / n_wet, 2) / (n_wet - 1) + pow(var_dry / n_dry, 2) / (n_dry - 1)) END AS df
+FROM g"""
+
+WET_SPELL_RATINGS_SQL = "WITH " + WAREHOUSE_CTE + """,
+wet AS (SELECT d.full_date, d.precipitation_mm, count(f.review_id) AS n, sum(f.rating) AS s,
+               d.full_date - CAST(row_number() OVER (ORDER BY d.full_date) AS INTEGER) AS grp
+        FROM dim_date d LEFT JOIN fact_reviews f USING (date_key)
+        WHERE d.had_precipitation GROUP BY d.full_date, d.precipitation_mm)
+SELECT min(full_date) AS spell_start, max(full_date) AS spell_end, count(*) AS days,
+       sum(precipitation_mm) AS total_precipitation_mm, sum(n) AS num_reviews,
+       sum(s) / nullif(sum(n), 0) AS average_rating
+FROM wet GROUP BY grp"""
+
+REGRESSION_INPUT_SQL = _W + """
+SELECT rating, max_temp_c, precipitation_mm, CAST(is_weekend AS DOUBLE) AS w
+FROM fd WHERE max_temp_c IS NOT NULL"""
