@@ -80,14 +80,13 @@ def fact_reviews(spark: SparkSession, data_dir: str,
 def write_warehouse(b: Build, store: TableStore) -> dict[str, int]:
     """Validate the four tables, then write dimensions first and the fact last.
 
-    Nothing is written when validation finds anything. The commit row that
-    makes the build visible is appended only after every table is written.
+    Nothing is written when validation finds anything. The commit rows that
+    make the build visible are appended only after every table is written.
     """
     tables = b.tables()
-    findings = warehouse.validation_findings(tables)
-    found = findings.limit(20).collect()
-    if found:
-        raise ValueError(f"warehouse validation failed: {[r.asDict() for r in found]}")
+    findings = warehouse.validation_findings(tables).limit(20).collect()
+    if findings:
+        raise ValueError(f"warehouse validation failed: {[r.asDict() for r in findings]}")
     build_id = store.new_build_id()
     counts = {}
     for name in ["dim_date", "dim_restaurant", "dim_user"]:
@@ -97,7 +96,7 @@ def write_warehouse(b: Build, store: TableStore) -> dict[str, int]:
     store.write(build_id, "fact_reviews", tables["fact_reviews"], cluster_by=["date_key"],
                 sort_by=["date_key", "review_fact_key"])
     counts["fact_reviews"] = store.read("fact_reviews", build_id).count()
-    store.commit(build_id, counts)
+    store.commit(build_id, {**counts, "quarantine": store.read("quarantine", build_id).count()})
     return counts
 
 
@@ -121,11 +120,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     """The four tables of the newest committed build; fails when there is none."""
     store = TableStore(spark, warehouse_dir)
-    build_id = store.latest_build()
-    if build_id is None:
-        from skyledger.sources.store import WarehouseMissing
-        raise WarehouseMissing(f"no stored warehouse under {warehouse_dir}")
-    return {name: store.read(name, build_id).select(*schemas.WAREHOUSE[name].fieldNames())
+    return {name: store.read(name).select(*schemas.WAREHOUSE[name].fieldNames())
             for name in WAREHOUSE_TABLES}
 
 
@@ -472,3 +467,76 @@ def stage_counts(spark: SparkSession, data_dir: str,
               ("weather_days", b.weather.count()), ("dim_date_days", (end - start).days + 1),
               ("restaurants", b.listing_rows), ("users", warehouse.first_reviews(b.reviews).count())]
     return spark.createDataFrame([(k, int(v)) for k, v in counts], "stage string, row_count bigint")
+
+
+# ---------------------------------------------------------------- stored-warehouse jobs
+
+def _built_store(spark: SparkSession, data_dir: str, suffix: str = "") -> TableStore:
+    target = warehouse_for(spark, data_dir, suffix)
+    build_warehouse_into(spark, data_dir, target)
+    return TableStore(spark, target)
+
+
+def enrich_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored user dimension with names and profile fields from reviewer accounts."""
+    from skyledger.plans.incremental import enrich_users
+    store = _built_store(spark, data_dir)
+    return enrich_users(store.read("dim_user"), RawTables(spark, data_dir).reviewer)
+
+
+def store_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table partitioned by year and month (sorted by date_key within each)
+    and report the stored layout, read back from the written files."""
+    from skyledger.plans.incremental import fact_month_layout, with_month
+    store = _built_store(spark, data_dir)
+    fact = with_month(store.read("fact_reviews").select(*schemas.FACT_REVIEWS.fieldNames()))
+    build_id = store.new_build_id()
+    store.write(build_id, "fact_reviews_by_month", fact, cluster_by=["year", "month"],
+                partition_by=["year", "month"], sort_by=["date_key", "review_fact_key"])
+    stored = store.read("fact_reviews_by_month", build_id)
+    store.commit(build_id, {"fact_reviews_by_month": stored.count()})
+    return fact_month_layout(stored)
+
+
+def trial_build_capped(spark: SparkSession, data_dir: str, n: int = 100_000,
+                       params: WarehouseParams = WarehouseParams()) -> DataFrame:
+    """A warehouse build over the n smallest-id raw listings and reviews, stored apart.
+
+    The cap is an ordered limit: each partition keeps its own n smallest rows
+    and only those candidates meet in one task, so n bounds what is gathered.
+    """
+    if n <= 0 or n > 10_000_000:
+        raise ValueError("row cap must be between 1 and 10,000,000")
+    raw = RawTables(spark, data_dir)
+    capped = RawTables(spark, data_dir)
+    capped._cache["business"] = raw.business.orderBy("business_id").limit(n)
+    capped._cache["review"] = raw.review.orderBy("review_id").limit(n)
+    b = Build(capped, params, persist=True)
+    target = warehouse_for(spark, data_dir, f"trial{n}")
+    try:
+        counts = write_warehouse(b, TableStore(spark, target))
+    finally:
+        b.release()
+    return spark.createDataFrame([(t, counts[t]) for t in WAREHOUSE_TABLES],
+                                 "table_name string, row_count bigint")
+
+
+# Spark SQL over the stored tables: the reference's wet-versus-dry report.
+DEFAULT_WAREHOUSE_SQL = """
+SELECT d.had_precipitation, COUNT(f.review_fact_key) AS num_reviews,
+       AVG(f.rating) AS average_rating, MIN(f.rating) AS min_rating, MAX(f.rating) AS max_rating
+FROM fact_reviews f JOIN dim_date d ON f.date_key = d.date_key
+WHERE d.precipitation_mm IS NOT NULL
+GROUP BY d.had_precipitation"""
+
+
+def query_warehouse_sql(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
+    """Run caller-supplied Spark SQL over the stored tables, registered as temp views."""
+    for name, df in read_warehouse(spark, warehouse_dir).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def query_warehouse(spark: SparkSession, data_dir: str, sql: str = DEFAULT_WAREHOUSE_SQL) -> DataFrame:
+    store = _built_store(spark, data_dir)
+    return query_warehouse_sql(spark, store.root, sql)
