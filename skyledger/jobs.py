@@ -540,3 +540,52 @@ def query_warehouse_sql(spark: SparkSession, warehouse_dir: str, sql: str) -> Da
 def query_warehouse(spark: SparkSession, data_dir: str, sql: str = DEFAULT_WAREHOUSE_SQL) -> DataFrame:
     store = _built_store(spark, data_dir)
     return query_warehouse_sql(spark, store.root, sql)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[TableStore, str]:
+    base = warehouse_for(spark, data_dir, name)
+    return TableStore(spark, base + "/sink"), base + "/checkpoint"
+
+
+def stream_facts_from(spark: SparkSession, warehouse_dir: str, folder: str, file_glob: str,
+                      sink: TableStore, checkpoint: str, with_report: bool = False) -> None:
+    """Stream review files of ``folder`` into fact deltas against stored dimensions."""
+    from skyledger.streaming import reviews as streaming
+    dims = read_warehouse(spark, warehouse_dir)
+    loader = streaming.FactLoader(dims, sink, checkpoint, with_report)
+    streaming.run_available(streaming.review_stream(spark, folder, file_glob), loader, checkpoint)
+
+
+def stream_fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming load of the review table into facts against the built dimensions."""
+    from skyledger.streaming import reviews as streaming
+    store = _built_store(spark, data_dir)
+    sink, checkpoint = _stream_paths(spark, data_dir, "stream-facts")
+    stream_facts_from(spark, store.root, data_dir, "review.parquet", sink, checkpoint)
+    return streaming.stored_facts(sink)
+
+
+def stream_precipitation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wet/dry report kept current while reviews stream in."""
+    from skyledger.streaming import reviews as streaming
+    store = _built_store(spark, data_dir)
+    sink, checkpoint = _stream_paths(spark, data_dir, "stream-report")
+    stream_facts_from(spark, store.root, data_dir, "review.parquet", sink, checkpoint,
+                      with_report=True)
+    return streaming.stored_precipitation_report(sink)
+
+
+def stream_daily_ratings_from(spark: SparkSession, folder: str, file_glob: str, sink: TableStore,
+                              checkpoint: str) -> DataFrame:
+    from skyledger.streaming import reviews as streaming
+    loader = streaming.DailyRatingLoader(sink, checkpoint)
+    streaming.run_available(streaming.review_stream(spark, folder, file_glob), loader, checkpoint)
+    return streaming.stored_daily_ratings(sink)
+
+
+def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review day: running count, mean stars and distinct authors over all listings."""
+    sink, checkpoint = _stream_paths(spark, data_dir, "stream-daily")
+    return stream_daily_ratings_from(spark, data_dir, "review.parquet", sink, checkpoint)

@@ -235,3 +235,8 @@ WHERE d IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL"""
 REVIEW_LENGTHS_SQL = """
 SELECT stars, length(text) AS n FROM (SELECT DISTINCT review_id, stars, text FROM review)
 WHERE stars IS NOT NULL"""
+
+STREAM_DAILY_RATINGS_SQL = "WITH " + _COUNTED + """
+SELECT day AS review_date, count(*) AS num_reviews, avg(stars) AS average_rating,
+       count(DISTINCT user_id) AS num_users
+FROM counted GROUP BY day"""

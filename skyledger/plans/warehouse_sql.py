@@ -268,3 +268,8 @@ FROM wet GROUP BY grp"""
 REGRESSION_INPUT_SQL = _W + """
 SELECT rating, max_temp_c, precipitation_mm, CAST(is_weekend AS DOUBLE) AS w
 FROM fd WHERE max_temp_c IS NOT NULL"""
+
+# The build over the 100,000 smallest-id raw listings and reviews (repeats count separately).
+TRIAL_BUILD_CAPPED_SQL = ("WITH business AS (SELECT * FROM main.business ORDER BY business_id LIMIT 100000),"
+                          " review AS (SELECT * FROM main.review ORDER BY review_id LIMIT 100000), "
+                          + BUILD_WAREHOUSE_SQL[len("WITH "):])
