@@ -589,3 +589,15 @@ def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review day: running count, mean stars and distinct authors over all listings."""
     sink, checkpoint = _stream_paths(spark, data_dir, "stream-daily")
     return stream_daily_ratings_from(spark, data_dir, "review.parquet", sink, checkpoint)
+
+
+# ---------------------------------------------------------------- graph and learning
+
+def reviewer_friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans.social import reviewer_friend_components as circles
+    return circles(RawTables(spark, data_dir).reviewer)
+
+
+def review_polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from skyledger.plans.polarity import review_polarity_classifier as classify
+    return classify(RawTables(spark, data_dir).review)
