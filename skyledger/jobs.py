@@ -601,3 +601,29 @@ def reviewer_friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from skyledger.plans.polarity import review_polarity_classifier as classify
     return classify(RawTables(spark, data_dir).review)
+
+
+def build_multi_city_warehouse(spark: SparkSession, data_dir: str,
+                               pattern: str | None = WarehouseParams().pattern) -> DataFrame:
+    """Star schema for every city, each listing tied to its nearest station's weather;
+    validated, then stored (dimensions first, fact last). One row per stored table."""
+    from skyledger.plans.multicity import TABLE_ORDER, build_multi_city, multi_city_findings
+    raw = RawTables(spark, data_dir)
+    tables = build_multi_city(spark, raw.business, raw.review, raw.weather_station,
+                              raw.daily_temperature, raw.daily_precipitation, pattern)
+    findings = multi_city_findings(tables).limit(20).collect()
+    if findings:
+        raise ValueError(f"multi-city validation failed: {[r.asDict() for r in findings]}")
+    store = TableStore(spark, warehouse_for(spark, data_dir, "multicity"))
+    build_id = store.new_build_id()
+    counts = {}
+    for name in TABLE_ORDER:
+        df = tables[name]
+        if name == "fact_reviews":
+            store.write(build_id, name, df, cluster_by=["date_key"], sort_by=["date_key"])
+        else:
+            store.write(build_id, name, df, sort_by=[df.columns[0]])
+        counts[name] = store.read(name, build_id).count()
+    store.commit(build_id, counts)
+    return spark.createDataFrame([(n, counts[n]) for n in TABLE_ORDER],
+                                 "table_name string, row_count bigint")

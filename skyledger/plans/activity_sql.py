@@ -240,3 +240,20 @@ STREAM_DAILY_RATINGS_SQL = "WITH " + _COUNTED + """
 SELECT day AS review_date, count(*) AS num_reviews, avg(stars) AS average_rating,
        count(DISTINCT user_id) AS num_users
 FROM counted GROUP BY day"""
+
+MULTI_CITY_COUNTS_SQL = "WITH " + _LOCATED + "," + clean_weather_cte() + """,
+sel AS (SELECT * FROM located WHERE COALESCE(regexp_matches(categories, 'Restaurant|Food', 'i'), false)),
+reviews AS (
+  SELECT review_id, user_id, business_id, stars, """ + _review_day("date") + """ AS day
+  FROM (SELECT DISTINCT review_id, user_id, business_id, stars, date FROM review)
+  WHERE business_id IN (SELECT business_id FROM sel) AND """ + _review_day("date") + """ IS NOT NULL),
+bounds AS (SELECT greatest((SELECT min(day) FROM reviews), (SELECT min(date) FROM weather)) AS lo,
+                  least((SELECT max(day) FROM reviews), (SELECT max(date) FROM weather)) AS hi)
+SELECT 'dim_date' AS table_name, (SELECT CAST(hi - lo + 1 AS BIGINT) FROM bounds) AS row_count
+UNION ALL SELECT 'dim_station', (SELECT count(DISTINCT station_id) FROM weather_station)
+UNION ALL SELECT 'daily_weather', (SELECT count(*) FROM weather, bounds WHERE date BETWEEN lo AND hi)
+UNION ALL SELECT 'dim_restaurant', (SELECT count(*) FROM sel)
+UNION ALL SELECT 'dim_user', (SELECT count(DISTINCT user_id) FROM reviews)
+UNION ALL SELECT 'fact_reviews', (SELECT count(*) FROM reviews, bounds
+                                  WHERE day BETWEEN lo AND hi AND user_id IS NOT NULL
+                                    AND stars IS NOT NULL)"""

@@ -32,3 +32,8 @@ def test_matches_sql(spark, duck_sf001, duck_odd, folder, name, sql):
     con = duck_sf001 if folder == "sf0.01" else duck_odd
     df = getattr(jobs, name)(spark, data_dir(folder))
     assert_matches_sql(df, con, sql)
+
+
+def test_multi_city_table_sizes(spark, duck_sf001):
+    df = jobs.build_multi_city_warehouse(spark, data_dir("sf0.01"))
+    assert_matches_sql(df, duck_sf001, ref.MULTI_CITY_COUNTS_SQL)
