@@ -4,7 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _COMPACT_DAY = r"^[0-9]{8}$"
-_REVIEW_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+# yyyy-MM-dd with an optional HH:mm:ss; months, days and clock fields in range.
+# Whether the day exists in its month (Feb 30) is left to the strict date parser.
+_REVIEW_TIME = (r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
+                r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$")
 
 
 def parse_compact_date(col: Column) -> Column:
@@ -12,21 +15,15 @@ def parse_compact_date(col: Column) -> Column:
     return F.when(col.rlike(_COMPACT_DAY), F.try_to_date(col, "yyyyMMdd"))
 
 
-def review_time_valid(col: Column) -> Column:
-    """True when the text is ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` with real values."""
-    day = F.regexp_extract(col, _REVIEW_TIME, 1)
-    hour = F.regexp_extract(col, _REVIEW_TIME, 3)
-    minute = F.regexp_extract(col, _REVIEW_TIME, 4)
-    second = F.regexp_extract(col, _REVIEW_TIME, 5)
-    clock_ok = (hour == "") | ((hour.cast("int") < 24) & (minute.cast("int") < 60)
-                              & (second.cast("int") < 60))
-    return F.coalesce(col.rlike(_REVIEW_TIME) & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
-                      & clock_ok, F.lit(False))
+def review_day(col: Column) -> Column:
+    """Calendar day of a ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` time with real values,
+    else null. One anchored regex checks the shape and ranges, one strict parse the day."""
+    return F.when(col.rlike(_REVIEW_TIME), F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd"))
 
 
-def review_day(col: Column) -> Column:
-    """Calendar day of a valid review time; null for an invalid one."""
-    return F.when(review_time_valid(col), F.to_date(F.substring(col, 1, 10), "yyyy-MM-dd"))
+def review_time_valid(col: Column) -> Column:
+    """True when the text is ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` with real values."""
+    return F.coalesce(review_day(col).isNotNull(), F.lit(False))
 
 
 def review_time(col: Column) -> Column:

@@ -90,13 +90,12 @@ def write_warehouse(b: Build, store: TableStore) -> dict[str, int]:
     build_id = store.new_build_id()
     counts = {}
     for name in ["dim_date", "dim_restaurant", "dim_user"]:
-        store.write(build_id, name, tables[name], sort_by=[tables[name].columns[0]])
-        counts[name] = store.read(name, build_id).count()
-    store.write(build_id, "quarantine", b.quarantine)
-    store.write(build_id, "fact_reviews", tables["fact_reviews"], cluster_by=["date_key"],
-                sort_by=["date_key", "review_fact_key"])
-    counts["fact_reviews"] = store.read("fact_reviews", build_id).count()
-    store.commit(build_id, {**counts, "quarantine": store.read("quarantine", build_id).count()})
+        counts[name] = store.write(build_id, name, tables[name], sort_by=[tables[name].columns[0]])
+    quarantined = store.write(build_id, "quarantine", b.quarantine)
+    counts["fact_reviews"] = store.write(build_id, "fact_reviews", tables["fact_reviews"],
+                                         cluster_by=["date_key"],
+                                         sort_by=["date_key", "review_fact_key"])
+    store.commit(build_id, {**counts, "quarantine": quarantined})
     return counts
 
 
@@ -278,10 +277,9 @@ def _stored(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
     """Write ``df`` as a new committed snapshot of table ``name`` and read it back."""
     store = TableStore(spark, warehouse_for(spark, data_dir, name))
     build_id = store.new_build_id()
-    store.write(build_id, name, df, partition_by=partition_by)
-    out = store.read(name, build_id)
-    store.commit(build_id, {name: out.count()})
-    return out.select(*df.columns)
+    rows = store.write(build_id, name, df, partition_by=partition_by)
+    store.commit(build_id, {name: rows})
+    return store.read(name, build_id).select(*df.columns)
 
 
 # ---------------------------------------------------------------- listings and reviews
@@ -491,11 +489,10 @@ def store_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _built_store(spark, data_dir)
     fact = with_month(store.read("fact_reviews").select(*schemas.FACT_REVIEWS.fieldNames()))
     build_id = store.new_build_id()
-    store.write(build_id, "fact_reviews_by_month", fact, cluster_by=["year", "month"],
-                partition_by=["year", "month"], sort_by=["date_key", "review_fact_key"])
-    stored = store.read("fact_reviews_by_month", build_id)
-    store.commit(build_id, {"fact_reviews_by_month": stored.count()})
-    return fact_month_layout(stored)
+    rows = store.write(build_id, "fact_reviews_by_month", fact, cluster_by=["year", "month"],
+                       partition_by=["year", "month"], sort_by=["date_key", "review_fact_key"])
+    store.commit(build_id, {"fact_reviews_by_month": rows})
+    return fact_month_layout(store.read("fact_reviews_by_month", build_id))
 
 
 def trial_build_capped(spark: SparkSession, data_dir: str, n: int = 100_000,
@@ -620,10 +617,10 @@ def build_multi_city_warehouse(spark: SparkSession, data_dir: str,
     for name in TABLE_ORDER:
         df = tables[name]
         if name == "fact_reviews":
-            store.write(build_id, name, df, cluster_by=["date_key"], sort_by=["date_key"])
+            counts[name] = store.write(build_id, name, df, cluster_by=["date_key"],
+                                       sort_by=["date_key"])
         else:
-            store.write(build_id, name, df, sort_by=[df.columns[0]])
-        counts[name] = store.read(name, build_id).count()
+            counts[name] = store.write(build_id, name, df, sort_by=[df.columns[0]])
     store.commit(build_id, counts)
     return spark.createDataFrame([(n, counts[n]) for n in TABLE_ORDER],
                                  "table_name string, row_count bigint")

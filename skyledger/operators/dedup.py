@@ -9,5 +9,9 @@ from pyspark.sql import DataFrame
 
 
 def drop_repeats(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per natural key (or per whole row when no key is given)."""
-    return df.dropDuplicates(key) if key else df.dropDuplicates()
+    """One row per natural key (or per whole row when no key is given).
+
+    Callers project to the columns they need first, so the shuffle carries
+    only those columns.
+    """
+    return df.dropDuplicates(key) if key else df.distinct()

@@ -94,8 +94,7 @@ def merge_review_batch(spark: SparkSession, store: TableStore, business: DataFra
     deltas = {"dim_date": new_days, "dim_user": new_users, "fact_reviews": new_facts}
     added = {}
     for name, df in deltas.items():
-        store.write(build_id, name, df, sort_by=[df.columns[0]])
-        added[name] = store.read(name, build_id).count()
+        added[name] = store.write(build_id, name, df, sort_by=[df.columns[0]])
     store.commit(build_id, added, mode="append")
     batch_sel.unpersist()
     return added

@@ -20,7 +20,7 @@ STATION_LIMIT = 5000
 
 def flattened(business: DataFrame) -> DataFrame:
     """Listings, one per business_id, with categories flattened to text."""
-    return drop_repeats(business, ["business_id"]).withColumn(
+    return drop_repeats(business.select(*BUSINESS_COLUMNS), ["business_id"]).withColumn(
         "categories", flatten_categories(F.col("categories")))
 
 

@@ -32,8 +32,12 @@ def select_reviews(review: DataFrame, listings: DataFrame, listing_rows: int | N
 
 
 def counted_reviews(review: DataFrame) -> DataFrame:
-    """Reviews that count in rating reports: valid day and stars present, one per review_id."""
-    return drop_repeats(dated(review), ["review_id"]).where(F.col("stars").isNotNull())
+    """Reviews that count in rating reports: valid day and stars present, one per review_id.
+
+    Columns review_id, user_id, business_id, stars and date (the review day).
+    """
+    narrow = review.select(*SELECTED_COLUMNS).where(F.col("stars").isNotNull())
+    return drop_repeats(dated(narrow), ["review_id"])
 
 
 def quarantine_reasons(review: DataFrame) -> DataFrame:
@@ -42,9 +46,9 @@ def quarantine_reasons(review: DataFrame) -> DataFrame:
         F.when(~review_time_valid(F.col("date")), F.lit("bad_date")),
         F.when(F.col("user_id").isNull(), F.lit("no_user")),
         F.when(F.col("stars").isNull(), F.lit("no_stars"))))
-    return (drop_repeats(review, ["review_id"])
-            .select("review_id", F.explode(reasons).alias("reason"), "date", "user_id",
-                    "business_id", "stars"))
+    narrow = drop_repeats(review.select(*SELECTED_COLUMNS), ["review_id"])
+    return narrow.select("review_id", F.explode(reasons).alias("reason"), "date", "user_id",
+                         "business_id", "stars")
 
 
 def ingest_reviews(review: DataFrame) -> DataFrame:

@@ -50,14 +50,18 @@ class EmptyInput(RuntimeError):
 def analysis_range(reviews: DataFrame, weather: DataFrame) -> tuple[dt.date, dt.date]:
     """The later of the two first days and the earlier of the two last days.
 
-    Fails when either side is empty or the ranges do not overlap; ``greatest``
-    and ``least`` would otherwise skip an empty side's null bound.
+    Both sides' bounds come from one aggregation job over the union of their
+    days. Fails when either side is empty or the ranges do not overlap
+    (``greatest`` and ``least`` would otherwise skip an empty side's null bound).
     """
-    r = reviews.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    w = weather.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if r["lo"] is None:
+    days = (reviews.select(F.lit("reviews").alias("side"), "date")
+            .unionByName(weather.select(F.lit("weather").alias("side"), "date")))
+    bounds = {r["side"]: r for r in days.groupBy("side").agg(
+        F.min("date").alias("lo"), F.max("date").alias("hi")).collect()}
+    r, w = bounds.get("reviews"), bounds.get("weather")
+    if r is None or r["lo"] is None:
         raise EmptyInput("no selected reviews with a valid date")
-    if w["lo"] is None:
+    if w is None or w["lo"] is None:
         raise EmptyInput("no weather rows with a valid date for the station")
     start, end = max(r["lo"], w["lo"]), min(r["hi"], w["hi"])
     if start > end:

@@ -32,12 +32,15 @@ def clean_weather(temperature: DataFrame, precipitation: DataFrame,
     mm, and rounded to one decimal with halves to even. Missing precipitation
     becomes 0.0; missing temperatures stay null.
     """
-    temp = (drop_repeats(_station(temperature, station), FEED_KEY)
+    temp = (drop_repeats(_station(temperature, station).select("station_id", "date", "min", "max"),
+                         FEED_KEY)
             .select("station_id", parse_compact_date(F.col("date")).alias("date"),
                     parse_decimal(F.col("min")).alias("min_f"),
                     parse_decimal(F.col("max")).alias("max_f"))
             .where(F.col("date").isNotNull()))
-    prec = (drop_repeats(_station(precipitation, station), FEED_KEY)
+    prec = (drop_repeats(_station(precipitation, station).select("station_id", "date",
+                                                                 "precipitation"),
+                         FEED_KEY)
             .select("station_id", parse_compact_date(F.col("date")).alias("date"),
                     parse_decimal(F.col("precipitation")).alias("prcp_in"))
             .where(F.col("date").isNotNull()))
@@ -51,13 +54,13 @@ def clean_weather(temperature: DataFrame, precipitation: DataFrame,
 
 def quarantine_weather(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
     """Feed rows dropped or read as missing during cleaning, with the first reason that applies."""
-    temp = drop_repeats(temperature, FEED_KEY)
+    temp = drop_repeats(temperature.select("station_id", "date", "min", "max"), FEED_KEY)
     bad_temp = (parse_decimal(F.col("min")).isNull() | parse_decimal(F.col("max")).isNull())
     t = temp.select(
         F.lit("temperature").alias("feed"), "station_id", "date",
         F.when(parse_compact_date(F.col("date")).isNull(), "bad_date")
         .when(bad_temp, "missing_temperature").alias("reason"))
-    prec = drop_repeats(precipitation, FEED_KEY)
+    prec = drop_repeats(precipitation.select("station_id", "date", "precipitation"), FEED_KEY)
     p = prec.select(
         F.lit("precipitation").alias("feed"), "station_id", "date",
         F.when(parse_compact_date(F.col("date")).isNull(), "bad_date")

@@ -80,18 +80,15 @@ class FactLoader:
             *schemas.FACT_REVIEWS.fieldNames())
         build_id = self.sink.new_build_id()
         counts = {}
-        self.sink.write(build_id, "fact_reviews", keyed)
-        counts["fact_reviews"] = self.sink.read("fact_reviews", build_id).count()
-        self.sink.write(build_id, "quarantine", quarantine)
-        counts["quarantine"] = self.sink.read("quarantine", build_id).count()
+        counts["fact_reviews"] = self.sink.write(build_id, "fact_reviews", keyed)
+        counts["quarantine"] = self.sink.write(build_id, "quarantine", quarantine)
         if self.with_report:
             written = self.sink.read("fact_reviews", build_id)
             parts = (written.join(F.broadcast(self.dims["dim_date"]), "date_key")
                      .groupBy("had_precipitation")
                      .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
                           F.min("rating").alias("lo"), F.max("rating").alias("hi")))
-            self.sink.write(build_id, "precipitation_parts", parts)
-            counts["precipitation_parts"] = self.sink.read("precipitation_parts", build_id).count()
+            counts["precipitation_parts"] = self.sink.write(build_id, "precipitation_parts", parts)
         self.sink.commit(build_id, counts, mode="append", tag=tag)
 
 
@@ -119,8 +116,7 @@ class DailyRatingLoader:
         counts = {}
         for name, df in [("counted_reviews", fresh.select("review_id")), ("daily_parts", parts),
                          ("day_users", new_pairs)]:
-            self.sink.write(build_id, name, df)
-            counts[name] = self.sink.read(name, build_id).count()
+            counts[name] = self.sink.write(build_id, name, df)
         self.sink.commit(build_id, counts, mode="append", tag=tag)
         fresh.unpersist()
 

@@ -18,7 +18,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="skyledger-tests", shuffle_partitions=8)
+    session = build_session("local[*]", app_name="skyledger-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "8g",
+                                   "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="skyledger-ckpt-"))
     session.conf.set("skyledger.warehouse.dir", tempfile.mkdtemp(prefix="skyledger-wh-"))
