@@ -624,3 +624,14 @@ def build_multi_city_warehouse(spark: SparkSession, data_dir: str,
     store.commit(build_id, counts)
     return spark.createDataFrame([(n, counts[n]) for n in TABLE_ORDER],
                                  "table_name string, row_count bigint")
+
+
+def multi_city_rating_by_precipitation(spark: SparkSession, data_dir: str,
+                                       pattern: str | None = WarehouseParams().pattern) -> DataFrame:
+    """Wet/dry ratings per city over the multi-city star schema (in-range facts with an
+    author and stars, weather of each restaurant's nearest station)."""
+    from skyledger.plans.multicity import build_multi_city, city_wet_dry_report
+    raw = RawTables(spark, data_dir)
+    tables = build_multi_city(spark, raw.business, raw.review, raw.weather_station,
+                              raw.daily_temperature, raw.daily_precipitation, pattern)
+    return city_wet_dry_report(tables)

@@ -102,3 +102,19 @@ def multi_city_findings(t: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def city_wet_dry_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Wet/dry review count and mean rating per (state, city), each fact judged by its
+    restaurant's nearest station on the review day; facts whose station has no weather
+    row that day are left out. Facts are reduced per (restaurant, station, day) first."""
+    per_day = (tables["fact_reviews"].groupBy("restaurant_key", "station_key", "date_key")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")))
+    with_weather = per_day.join(tables["daily_weather"].select(
+        "station_key", "date_key", "had_precipitation"), ["station_key", "date_key"])
+    places = tables["dim_restaurant"].select("restaurant_key", F.col("state_norm").alias("state"),
+                                             F.col("city_norm").alias("city"))
+    return (with_weather.join(places, "restaurant_key")
+            .groupBy("state", "city", "had_precipitation")
+            .agg(F.sum("_n").cast("long").alias("num_reviews"),
+                 (F.sum("_s") / F.sum("_n")).alias("average_rating")))
