@@ -92,13 +92,28 @@ def write_warehouse(b: Build, store: TableStore) -> dict[str, int]:
     for name in ["dim_date", "dim_restaurant", "dim_user"]:
         counts[name] = store.write(build_id, name, tables[name], sort_by=[tables[name].columns[0]])
     quarantined = store.write(build_id, "quarantine", b.quarantine)
+    # Clustered by day; the fact key breaks ties so a busy day spreads over several files.
     counts["fact_reviews"] = store.write(build_id, "fact_reviews", tables["fact_reviews"],
-                                         cluster_by=["date_key"],
+                                         cluster_by=["date_key", "review_fact_key"],
                                          sort_by=["date_key", "review_fact_key"])
     store.commit(build_id, {**counts, "quarantine": quarantined})
     return counts
 
 
+def create_star_schema(spark: SparkSession, warehouse_dir: str) -> dict[str, int]:
+    """Make the four warehouse tables empty, with their declared schemas.
+
+    This is a new committed snapshot of empty tables: earlier snapshots stay on
+    disk (nothing is deleted) but are no longer what readers see.
+    """
+    store = TableStore(spark, warehouse_dir)
+    build_id = store.new_build_id()
+    counts = {name: store.write(build_id, name, spark.createDataFrame([], schemas.WAREHOUSE[name]))
+              for name in WAREHOUSE_TABLES}
+    store.commit(build_id, counts)
+    return counts
+
+
 def build_warehouse_into(spark: SparkSession, data_dir: str, warehouse_dir: str,
                          params: WarehouseParams = WarehouseParams()) -> DataFrame:
     """Build, validate and store the four tables; one row per table with its row count."""
@@ -131,10 +146,9 @@ def analysis_reports_from(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entry point: build the warehouse of ``data_dir``, then report from the stored tables."""
-    target = warehouse_for(spark, data_dir)
-    build_warehouse_into(spark, data_dir, target)
-    return analysis_reports_from(spark, target)
+    """Entry point: the three reports from the stored warehouse of ``data_dir``
+    (built first only when no committed build exists yet)."""
+    return analysis_reports_from(spark, _built_store(spark, data_dir).root)
 
 
 # ---------------------------------------------------------------- reports
@@ -470,9 +484,15 @@ def stage_counts(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- stored-warehouse jobs
 
 def _built_store(spark: SparkSession, data_dir: str, suffix: str = "") -> TableStore:
-    target = warehouse_for(spark, data_dir, suffix)
-    build_warehouse_into(spark, data_dir, target)
-    return TableStore(spark, target)
+    """The stored warehouse of ``data_dir``; built now only when none is committed yet.
+
+    Jobs over the stored warehouse read what the last build wrote; run
+    ``build_warehouse`` to refresh it after the raw tables change.
+    """
+    store = TableStore(spark, warehouse_for(spark, data_dir, suffix))
+    if store.latest_build() is None:
+        build_warehouse_into(spark, data_dir, store.root)
+    return store
 
 
 def enrich_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,7 +509,8 @@ def store_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _built_store(spark, data_dir)
     fact = with_month(store.read("fact_reviews").select(*schemas.FACT_REVIEWS.fieldNames()))
     build_id = store.new_build_id()
-    rows = store.write(build_id, "fact_reviews_by_month", fact, cluster_by=["year", "month"],
+    rows = store.write(build_id, "fact_reviews_by_month", fact,
+                       cluster_by=["year", "month", "date_key", "review_fact_key"],
                        partition_by=["year", "month"], sort_by=["date_key", "review_fact_key"])
     store.commit(build_id, {"fact_reviews_by_month": rows})
     return fact_month_layout(store.read("fact_reviews_by_month", build_id))
@@ -617,8 +638,9 @@ def build_multi_city_warehouse(spark: SparkSession, data_dir: str,
     for name in TABLE_ORDER:
         df = tables[name]
         if name == "fact_reviews":
-            counts[name] = store.write(build_id, name, df, cluster_by=["date_key"],
-                                       sort_by=["date_key"])
+            counts[name] = store.write(build_id, name, df,
+                                       cluster_by=["date_key", "review_fact_key"],
+                                       sort_by=["date_key", "review_fact_key"])
         else:
             counts[name] = store.write(build_id, name, df, sort_by=[df.columns[0]])
     store.commit(build_id, counts)

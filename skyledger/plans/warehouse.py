@@ -88,9 +88,9 @@ def build_dim_date(spark: SparkSession, start: dt.date, end: dt.date,
         (precip > 0).alias("had_precipitation"))
 
 
-def build_dim_restaurant(listings: DataFrame, start: int = 0) -> DataFrame:
+def build_dim_restaurant(listings: DataFrame, start: int = 0, rows: int | None = None) -> DataFrame:
     """Selected listings keyed 1..n in business_id order, ratings renamed."""
-    keyed = with_dense_key(listings, ["business_id"], "restaurant_key", start=start)
+    keyed = with_dense_key(listings, ["business_id"], "restaurant_key", start=start, rows=rows)
     return keyed.select(
         "restaurant_key", "business_id", "name", "categories", "city", "state", "postal_code",
         "latitude", "longitude", F.col("stars").alias("business_stars"),
@@ -219,7 +219,7 @@ class Build:
 
     @cached_property
     def dim_restaurant(self) -> DataFrame:
-        return self._keep(build_dim_restaurant(self.listings))
+        return self._keep(build_dim_restaurant(self.listings, rows=self.listing_rows))
 
     @cached_property
     def dim_user(self) -> DataFrame:

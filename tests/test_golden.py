@@ -166,3 +166,13 @@ def test_missing_csv_header_fails(spark, scratch):
     _write(f"{scratch}/p/p.csv", PRECIPITATION_CSV)
     with pytest.raises(ValueError):
         csv_source.read_weather_csv(spark, f"{scratch}/t", f"{scratch}/p")
+
+
+def test_create_star_schema_gives_empty_typed_tables(spark, scratch):
+    from skyledger import schemas
+    counts = jobs.create_star_schema(spark, scratch + "/wh")
+    assert counts == {"dim_date": 0, "dim_restaurant": 0, "dim_user": 0, "fact_reviews": 0}
+    tables = jobs.read_warehouse(spark, scratch + "/wh")
+    for name, df in tables.items():
+        assert df.count() == 0
+        assert [f.name for f in df.schema] == schemas.WAREHOUSE[name].fieldNames()
