@@ -33,11 +33,18 @@ def city_test(city: str):
 
 
 def select_businesses(business: DataFrame, params: WarehouseParams = WarehouseParams()) -> DataFrame:
-    """Listings of one state (exact), city (case and outer space ignored) and category pattern."""
-    cond = state_test(params.state) & city_test(params.city)
+    """Listings of one state (exact), city (case and outer space ignored) and category pattern.
+
+    Rows are tested before repeats are dropped (copies are identical, so the
+    kept set is the same): the state equality then reaches the Parquet scan and
+    only matching rows are shuffled.
+    """
+    rows = business.select(*BUSINESS_COLUMNS).where(F.col("state") == F.lit(params.state))
+    rows = rows.withColumn("categories", flatten_categories(F.col("categories")))
+    cond = city_test(params.city)
     if params.pattern is not None:
         cond = cond & category_matches(F.col("categories"), params.pattern)
-    return flattened(business).where(cond).select(*BUSINESS_COLUMNS)
+    return drop_repeats(rows.where(cond), ["business_id"]).select(*BUSINESS_COLUMNS)
 
 
 def ingest_businesses(business: DataFrame) -> DataFrame:
