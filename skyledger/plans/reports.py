@@ -265,8 +265,17 @@ def rating_weather_regression(fd: DataFrame) -> DataFrame:
 
 
 def sampled_rating_by_precipitation(fd: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """Estimate of the wet/dry report from a Bernoulli sample of the facts."""
-    s = fd.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Estimate of the wet/dry report from a Bernoulli sample of the facts.
+
+    A fact is in the sample when a seeded 64-bit hash of its review_id falls in
+    the lowest ``fraction`` of the hash range: independent per fact, and the same
+    whatever the partitioning or row order, so a retried task picks the same rows.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
+    buckets = 1 << 30
+    h = F.pmod(F.xxhash64(F.col("review_id"), F.lit(seed)), F.lit(buckets))
+    s = fd.where(h < F.lit(int(fraction * buckets)))
     return (s.groupBy("had_precipitation")
             .agg((_count() / F.lit(float(fraction))).alias("est_reviews"),
                  F.avg("rating").alias("average_rating")))

@@ -21,7 +21,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = ("build_id string, table_name string, row_count bigint, mode string, "
@@ -50,21 +50,19 @@ class TableStore:
 
         ``cluster_by`` range-partitions rows on those columns so each file holds a
         narrow key range (row-group statistics then skip files on range lookups);
-        ``sort_by`` orders rows within each file. The count is observed while
-        writing, so no second pass over the data is needed.
+        ``sort_by`` orders rows within each file. The count is read back from the
+        written files' footers, which needs no pass over the data.
         """
         if cluster_by:
             df = df.repartitionByRange(*cluster_by)
         if sort_by:
             df = df.sortWithinPartitions(*sort_by)
-        # Observed above the range exchange, so its sampling pass is not counted.
-        observed = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name, build_id))
-        return int(observed.get["rows"])
+        path = self.path(name, build_id)
+        writer.parquet(path)
+        return self.spark.read.parquet(path).count()
 
     def commit(self, build_id: str, row_counts: dict[str, int], mode: str = "replace",
                tag: str | None = None) -> None:
