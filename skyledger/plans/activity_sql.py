@@ -273,3 +273,32 @@ JOIN nearest n ON n.business_id = r.business_id
 JOIN weather w ON w.station_id = n.station_id AND w.date = r.day, bounds
 WHERE r.day BETWEEN bounds.lo AND bounds.hi AND r.user_id IS NOT NULL AND r.stars IS NOT NULL
 GROUP BY ALL"""
+
+
+INGEST_REVIEWS_SQL = f"""
+SELECT review_id, user_id, business_id, stars, useful, funny, cool, text,
+       try_strptime(CASE WHEN length(date) = 10 THEN date || ' 00:00:00' ELSE date END,
+                    '%Y-%m-%d %H:%M:%S') AS review_time,
+       {_review_day('date')} AS review_date
+FROM (SELECT DISTINCT * FROM review)
+WHERE {_review_day('date')} IS NOT NULL AND user_id IS NOT NULL AND stars IS NOT NULL"""
+
+
+def _required(table: str, column: str, required: bool) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, true AS present, "
+            f"count({column}) AS non_null_rows, "
+            f"{'count(' + column + ') = 0' if required else 'false'} AS finding FROM {table}")
+
+
+# Columns the build reads, and whether each is required, per input (all present in these tables).
+_NEEDED = {
+    "business": [("business_id", 1), ("name", 0), ("categories", 0), ("city", 1), ("state", 1),
+                 ("postal_code", 0), ("latitude", 0), ("longitude", 0), ("stars", 0),
+                 ("review_count", 0)],
+    "review": [("review_id", 1), ("user_id", 0), ("business_id", 1), ("stars", 0), ("date", 1)],
+    "daily_temperature": [("station_id", 1), ("date", 1), ("min", 0), ("max", 0)],
+    "daily_precipitation": [("station_id", 1), ("date", 1), ("precipitation", 0)],
+}
+
+CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join(
+    _required(t, c, bool(r)) for t, cols in _NEEDED.items() for c, r in cols)

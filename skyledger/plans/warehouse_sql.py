@@ -269,7 +269,27 @@ REGRESSION_INPUT_SQL = _W + """
 SELECT rating, max_temp_c, precipitation_mm, CAST(is_weekend AS DOUBLE) AS w
 FROM fd WHERE max_temp_c IS NOT NULL"""
 
-# The build over the 100,000 smallest-id raw listings and reviews (repeats count separately).
-TRIAL_BUILD_CAPPED_SQL = ("WITH business AS (SELECT * FROM main.business ORDER BY business_id LIMIT 100000),"
-                          " review AS (SELECT * FROM main.review ORDER BY review_id LIMIT 100000), "
-                          + BUILD_WAREHOUSE_SQL[len("WITH "):])
+
+
+def trial_build_capped_sql(n: int) -> str:
+    """The build over the n smallest-id raw listings and reviews (repeats count separately)."""
+    return (f"WITH business AS (SELECT * FROM main.business ORDER BY business_id LIMIT {n}),"
+            f" review AS (SELECT * FROM main.review ORDER BY review_id LIMIT {n}), "
+            + BUILD_WAREHOUSE_SQL[len("WITH "):])
+
+
+TRIAL_BUILD_CAPPED_SQL = trial_build_capped_sql(100_000)
+
+ENRICH_DIM_USER_SQL = _W + """
+SELECT u.user_key, u.user_id, COALESCE(r.name, 'N/A') AS name,
+       CASE WHEN regexp_full_match(r.member_since, '[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
+            THEN try_strptime(CASE WHEN length(r.member_since) = 10 THEN r.member_since || ' 00:00:00'
+                                   ELSE r.member_since END, '%Y-%m-%d %H:%M:%S') END AS member_since,
+       r.fans, r.review_count
+FROM dim_user u LEFT JOIN (SELECT DISTINCT user_id, name, member_since, fans, review_count FROM reviewer) r
+USING (user_id)"""
+
+STORE_FACT_BY_MONTH_SQL = _W + """
+SELECT CAST(date_key // 10000 AS BIGINT) AS year, CAST(date_key // 100 % 100 AS BIGINT) AS month,
+       count(*) AS row_count, min(date_key) AS min_date_key, max(date_key) AS max_date_key
+FROM fact_reviews GROUP BY ALL"""

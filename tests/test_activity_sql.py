@@ -22,6 +22,8 @@ CASES = [
     ("restaurant_monthly_ratings", ref.RESTAURANT_MONTHLY_RATINGS_SQL),
     ("reviewer_activity_vs_profile", ref.REVIEWER_ACTIVITY_VS_PROFILE_SQL),
     ("ingest_businesses", ref.INGEST_BUSINESSES_SQL),
+    ("ingest_reviews", ref.INGEST_REVIEWS_SQL),
+    ("check_required_columns", ref.CHECK_REQUIRED_COLUMNS_SQL),
     ("check_not_null", ref.CHECK_NOT_NULL_SQL),
 ]
 

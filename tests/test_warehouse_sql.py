@@ -41,3 +41,19 @@ def test_build_and_reports_from_store(spark, duck_sf001):
     assert_matches_sql(counts, duck_sf001, ref.BUILD_WAREHOUSE_SQL)
     assert_matches_sql(jobs.analysis_reports(spark, data_dir("sf0.01")), duck_sf001,
                        ref.ANALYSIS_REPORTS_SQL)
+
+
+@pytest.mark.parametrize("name,sql", [("enrich_dim_user", ref.ENRICH_DIM_USER_SQL),
+                                      ("store_fact_by_month", ref.STORE_FACT_BY_MONTH_SQL)])
+def test_stored_warehouse_jobs(spark, duck_sf001, name, sql):
+    assert_matches_sql(getattr(jobs, name)(spark, data_dir("sf0.01")), duck_sf001, sql)
+
+
+@pytest.mark.parametrize("cap", [3, 1500])
+def test_capped_trial_build(spark, duck_sf001, cap):
+    if cap == 3:
+        with pytest.raises(Exception):
+            jobs.trial_build_capped(spark, data_dir("sf0.01"), n=cap).collect()
+        return
+    assert_matches_sql(jobs.trial_build_capped(spark, data_dir("sf0.01"), n=cap), duck_sf001,
+                       ref.trial_build_capped_sql(cap))
