@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a dimension-like side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest row count a dimension-like side may have to be broadcast to every task
+# (about 40 MB of 22-character ids as a hashed relation).
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",

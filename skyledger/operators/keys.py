@@ -22,12 +22,16 @@ _POS_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33
 # Inputs up to this many rows are numbered by one window in a single task; the
 # count is taken first, so the single task's size is proven small.
 SINGLE_TASK_ROWS = 500_000
+# Target rows per range partition on the distributed path.
+ROWS_PER_PARTITION = 2_000_000
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def _partitions(df: DataFrame, num_partitions: int | None, rows: int | None) -> int:
     if num_partitions:
         return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = -(-rows // ROWS_PER_PARTITION) if rows else 1
+    return max(configured, needed)
 
 
 def with_dense_key(df: DataFrame, order_by: list[str], key: str, *, start: int = 0,
@@ -43,7 +47,7 @@ def with_dense_key(df: DataFrame, order_by: list[str], key: str, *, start: int =
             numbered = F.row_number().over(Window.orderBy(*order_by)) + F.lit(int(start))
             return df.withColumn(key, numbered.cast("long"))
     checkpoint_dir(df.sparkSession)
-    n = _partitions(df, num_partitions)
+    n = _partitions(df, num_partitions, rows)
     ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
               .withColumn("_kp", F.spark_partition_id())
               .withColumn("_kpos", F.monotonically_increasing_id()
