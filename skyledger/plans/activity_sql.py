@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed-quality, activity and profiling jobs.
+"""Independent DuckDB SQL for the feed-quality, activity and profiling jobs.
 
 Independent of the DataFrame code; the tests compare the jobs with these.
 """

@@ -66,7 +66,7 @@ def located(business: DataFrame) -> DataFrame:
 def nearest_station(listings: DataFrame, stations: DataFrame) -> DataFrame:
     """Each located listing with its nearest station (ties to the smaller station_id).
 
-    The station table is a small reference table; its size is checked, and its
+    The station table is a small lookup table; its size is checked, and its
     rows become one array literal evaluated per listing, so the match runs
     inside generated code with no join and no pairing of listings.
     """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse build and its reports.
+"""Independent DuckDB SQL for the warehouse build and its reports.
 
 Written independently of the DataFrame code, over the raw tables registered as
 views under their own names, with the default parameters (NV, Reno,

@@ -1,4 +1,4 @@
-"""Result comparison between Spark DataFrames and DuckDB reference results."""
+"""Result comparison between Spark DataFrames and independent DuckDB results."""
 
 import math
 
