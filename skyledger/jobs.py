@@ -657,3 +657,19 @@ def multi_city_rating_by_precipitation(spark: SparkSession, data_dir: str,
     tables = build_multi_city(spark, raw.business, raw.review, raw.weather_station,
                               raw.daily_temperature, raw.daily_precipitation, pattern)
     return city_wet_dry_report(tables)
+
+
+def multi_city_rating_by_temperature(spark: SparkSession, data_dir: str,
+                                     pattern: str | None = WarehouseParams().pattern) -> DataFrame:
+    """Rating by temperature band per city over the multi-city star schema."""
+    from skyledger.plans.multicity import build_multi_city, city_temperature_report
+    raw = RawTables(spark, data_dir)
+    tables = build_multi_city(spark, raw.business, raw.review, raw.weather_station,
+                              raw.daily_temperature, raw.daily_precipitation, pattern)
+    return city_temperature_report(tables)
+
+
+def restaurant_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant and year: facts, mean rating and its change from the previous year."""
+    b = build(spark, data_dir)
+    return reports.restaurant_rating_trend(b.facts_by_day, b.dim_restaurant)

@@ -258,22 +258,30 @@ UNION ALL SELECT 'fact_reviews', (SELECT count(*) FROM reviews, bounds
                                   WHERE day BETWEEN lo AND hi AND user_id IS NOT NULL
                                     AND stars IS NOT NULL)"""
 
-MULTI_CITY_RATING_BY_PRECIPITATION_SQL = "WITH " + _LOCATED + "," + clean_weather_cte() + """,
+_MULTI_CITY_FACTS = "WITH " + _LOCATED + "," + clean_weather_cte() + """,
 sel AS (SELECT * FROM located WHERE COALESCE(regexp_matches(categories, 'Restaurant|Food', 'i'), false)),
 reviews AS (
   SELECT review_id, user_id, business_id, stars, """ + _review_day("date") + """ AS day
   FROM (SELECT DISTINCT review_id, user_id, business_id, stars, date FROM review)
   WHERE business_id IN (SELECT business_id FROM sel) AND """ + _review_day("date") + """ IS NOT NULL),
 bounds AS (SELECT greatest((SELECT min(day) FROM reviews), (SELECT min(date) FROM weather)) AS lo,
-                  least((SELECT max(day) FROM reviews), (SELECT max(date) FROM weather)) AS hi)
-SELECT s.state, s.city, w.precipitation_mm > 0 AS had_precipitation, count(*) AS num_reviews,
-       avg(r.stars) AS average_rating
-FROM reviews r JOIN sel s ON s.business_id = r.business_id
-JOIN nearest n ON n.business_id = r.business_id
-JOIN weather w ON w.station_id = n.station_id AND w.date = r.day, bounds
-WHERE r.day BETWEEN bounds.lo AND bounds.hi AND r.user_id IS NOT NULL AND r.stars IS NOT NULL
-GROUP BY ALL"""
+                  least((SELECT max(day) FROM reviews), (SELECT max(date) FROM weather)) AS hi),
+judged AS (
+  SELECT s.state, s.city, w.max_temp_c, w.precipitation_mm, r.stars
+  FROM reviews r JOIN sel s ON s.business_id = r.business_id
+  JOIN nearest n ON n.business_id = r.business_id
+  JOIN weather w ON w.station_id = n.station_id AND w.date = r.day, bounds
+  WHERE r.day BETWEEN bounds.lo AND bounds.hi AND r.user_id IS NOT NULL AND r.stars IS NOT NULL)
+"""
 
+MULTI_CITY_RATING_BY_PRECIPITATION_SQL = _MULTI_CITY_FACTS + """
+SELECT state, city, precipitation_mm > 0 AS had_precipitation, count(*) AS num_reviews,
+       avg(stars) AS average_rating
+FROM judged GROUP BY ALL"""
+
+MULTI_CITY_RATING_BY_TEMPERATURE_SQL = _MULTI_CITY_FACTS + f"""
+SELECT state, city, {_BAND} AS temp_range, count(*) AS num_reviews, avg(stars) AS average_rating
+FROM judged WHERE max_temp_c IS NOT NULL GROUP BY ALL"""
 
 INGEST_REVIEWS_SQL = f"""
 SELECT review_id, user_id, business_id, stars, useful, funny, cool, text,

@@ -118,3 +118,20 @@ def city_wet_dry_report(tables: dict[str, DataFrame]) -> DataFrame:
             .groupBy("state", "city", "had_precipitation")
             .agg(F.sum("_n").cast("long").alias("num_reviews"),
                  (F.sum("_s") / F.sum("_n")).alias("average_rating")))
+
+
+def city_temperature_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Review count and mean rating per (state, city, band of the nearest station's maximum
+    temperature on the review day); days without a temperature are left out."""
+    from skyledger.functions.bands import temperature_band
+    per_day = (tables["fact_reviews"].groupBy("restaurant_key", "station_key", "date_key")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")))
+    weather = (tables["daily_weather"].where(F.col("max_temp_c").isNotNull())
+               .select("station_key", "date_key",
+                       temperature_band(F.col("max_temp_c")).alias("temp_range")))
+    places = tables["dim_restaurant"].select("restaurant_key", F.col("state_norm").alias("state"),
+                                             F.col("city_norm").alias("city"))
+    return (per_day.join(weather, ["station_key", "date_key"]).join(places, "restaurant_key")
+            .groupBy("state", "city", "temp_range")
+            .agg(F.sum("_n").cast("long").alias("num_reviews"),
+                 (F.sum("_s") / F.sum("_n")).alias("average_rating")))

@@ -279,3 +279,20 @@ def sampled_rating_by_precipitation(fd: DataFrame, fraction: float = 0.1, seed:
     return (s.groupBy("had_precipitation")
             .agg((_count() / F.lit(float(fraction))).alias("est_reviews"),
                  F.avg("rating").alias("average_rating")))
+
+
+def restaurant_rating_trend(fd: DataFrame, dim_restaurant: DataFrame) -> DataFrame:
+    """Per restaurant and year with facts: count, mean rating, and the change in mean rating
+    from the restaurant's previous year with facts (null for its first year).
+
+    Facts are reduced per (restaurant, year) first; the window then runs per
+    restaurant over its years, a group bounded by the calendar's length.
+    """
+    yearly = fd.groupBy("business_id", "year").agg(_count().alias("num_reviews"),
+                                                   F.avg("rating").alias("average_rating"))
+    w = Window.partitionBy("business_id").orderBy("year")
+    trend = yearly.withColumn("change", F.col("average_rating")
+                              - F.lag("average_rating").over(w))
+    return (trend.join(dim_restaurant.select("business_id", "restaurant_key"), "business_id")
+            .select("restaurant_key", "business_id", "year", "num_reviews", "average_rating",
+                    "change"))

@@ -293,3 +293,10 @@ STORE_FACT_BY_MONTH_SQL = _W + """
 SELECT CAST(date_key // 10000 AS BIGINT) AS year, CAST(date_key // 100 % 100 AS BIGINT) AS month,
        count(*) AS row_count, min(date_key) AS min_date_key, max(date_key) AS max_date_key
 FROM fact_reviews GROUP BY ALL"""
+
+RESTAURANT_RATING_TREND_SQL = _W + """
+SELECT restaurant_key, business_id, year, num_reviews, average_rating,
+       average_rating - lag(average_rating) OVER (PARTITION BY business_id ORDER BY year) AS change
+FROM (SELECT restaurant_key, business_id, year, count(*) AS num_reviews, avg(rating) AS average_rating
+      FROM fd JOIN dim_restaurant USING (restaurant_key)
+      GROUP BY restaurant_key, business_id, year)"""

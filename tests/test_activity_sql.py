@@ -44,3 +44,8 @@ def test_multi_city_table_sizes(spark, duck_sf001):
 def test_multi_city_wet_dry_report(spark, duck_sf001):
     df = jobs.multi_city_rating_by_precipitation(spark, data_dir("sf0.01"))
     assert_matches_sql(df, duck_sf001, ref.MULTI_CITY_RATING_BY_PRECIPITATION_SQL)
+
+
+def test_multi_city_temperature_report(spark, duck_sf001):
+    df = jobs.multi_city_rating_by_temperature(spark, data_dir("sf0.01"))
+    assert_matches_sql(df, duck_sf001, ref.MULTI_CITY_RATING_BY_TEMPERATURE_SQL)

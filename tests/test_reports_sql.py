@@ -21,6 +21,7 @@ CASES = [
     ("category_rating_by_precipitation", ref.CATEGORY_RATING_BY_PRECIPITATION_SQL, False),
     ("precipitation_rating_ttest", ref.PRECIPITATION_RATING_TTEST_SQL, False),
     ("wet_spell_ratings", ref.WET_SPELL_RATINGS_SQL, False),
+    ("restaurant_rating_trend", ref.RESTAURANT_RATING_TREND_SQL, False),
     ("profile_raw_columns", activity_sql.PROFILE_RAW_COLUMNS_SQL, False),
     ("check_unique_keys", activity_sql.CHECK_UNIQUE_KEYS_SQL, False),
     ("stage_counts", activity_sql.STAGE_COUNTS_SQL, False),
