@@ -78,9 +78,12 @@ def build_dim_date(spark: SparkSession, start: dt.date, end: dt.date,
     cal = day_spine(spark, start, end, "full_date")
     cols = calendar_columns(F.col("full_date"))
     cal = cal.select(*[expr.alias(name) for name, expr in cols.items()])
-    weather = station_weather.select(F.col("date").alias("full_date"), "max_temp_c", "min_temp_c",
-                                     "precipitation_mm")
-    joined = cal.join(weather, "full_date", "left")
+    # Clipped to the range, the station's weather has at most one row per calendar
+    # day, a bound known before the job runs, so it is broadcast.
+    weather = (station_weather.where(F.col("date").between(F.lit(start), F.lit(end)))
+               .select(F.col("date").alias("full_date"), "max_temp_c", "min_temp_c",
+                       "precipitation_mm"))
+    joined = cal.join(F.broadcast(weather), "full_date", "left")
     precip = F.coalesce(F.col("precipitation_mm"), F.lit(0.0))
     return joined.select(
         "date_key", "full_date", "year", "month", "day", "day_of_week", "day_name", "month_name",

@@ -32,18 +32,20 @@ def clean_weather(temperature: DataFrame, precipitation: DataFrame,
     mm, and rounded to one decimal with halves to even. Missing precipitation
     becomes 0.0; missing temperatures stay null.
     """
-    temp = (drop_repeats(_station(temperature, station).select("station_id", "date", "min", "max"),
-                         FEED_KEY)
-            .select("station_id", parse_compact_date(F.col("date")).alias("date"),
-                    parse_decimal(F.col("min")).alias("min_f"),
-                    parse_decimal(F.col("max")).alias("max_f"))
-            .where(F.col("date").isNotNull()))
-    prec = (drop_repeats(_station(precipitation, station).select("station_id", "date",
-                                                                 "precipitation"),
-                         FEED_KEY)
-            .select("station_id", parse_compact_date(F.col("date")).alias("date"),
-                    parse_decimal(F.col("precipitation")).alias("prcp_in"))
-            .where(F.col("date").isNotNull()))
+    # Dates are parsed before repeats are dropped: valid dates are exactly the
+    # eight-digit texts, so the kept rows are the same, and both feeds come out
+    # hash-partitioned on (station_id, date), which the full join then reuses.
+    temp = drop_repeats(
+        _station(temperature, station)
+        .select("station_id", parse_compact_date(F.col("date")).alias("date"),
+                parse_decimal(F.col("min")).alias("min_f"),
+                parse_decimal(F.col("max")).alias("max_f"))
+        .where(F.col("date").isNotNull()), FEED_KEY)
+    prec = drop_repeats(
+        _station(precipitation, station)
+        .select("station_id", parse_compact_date(F.col("date")).alias("date"),
+                parse_decimal(F.col("precipitation")).alias("prcp_in"))
+        .where(F.col("date").isNotNull()), FEED_KEY)
     joined = temp.join(prec, FEED_KEY, "full")
     return joined.select(
         "station_id", "date",
