@@ -106,9 +106,10 @@ def first_reviews(reviews: DataFrame) -> DataFrame:
             .agg(F.min("review_id").alias("first_review_id")))
 
 
-def build_dim_user(reviews: DataFrame, start: int = 0) -> DataFrame:
+def build_dim_user(reviews: DataFrame, start: int = 0, rows: int | None = None) -> DataFrame:
     """Distinct authors keyed 1..n by their smallest review_id; name is a placeholder."""
-    keyed = with_dense_key(first_reviews(reviews), ["first_review_id"], "user_key", start=start)
+    keyed = with_dense_key(first_reviews(reviews), ["first_review_id"], "user_key", start=start,
+                           rows=rows)
     return keyed.select("user_key", "user_id", F.lit("N/A").alias("name"))
 
 
@@ -137,12 +138,13 @@ def quarantined_in_range(reviews: DataFrame, start: dt.date, end: dt.date) -> Da
 
 
 def key_facts(facts: DataFrame, dim_restaurant: DataFrame, dim_user: DataFrame,
-              restaurant_rows: int | None = None, start: int = 0) -> DataFrame:
+              restaurant_rows: int | None = None, start: int = 0,
+              rows: int | None = None) -> DataFrame:
     """Swap business and user ids for dimension keys and number facts by review_id."""
     with_rest = join_checked(facts, dim_restaurant.select("business_id", "restaurant_key"),
                              "business_id", "inner", small_rows=restaurant_rows)
     with_user = with_rest.join(dim_user.select("user_id", "user_key"), "user_id", "inner")
-    keyed = with_dense_key(with_user, ["review_id"], "review_fact_key", start=start)
+    keyed = with_dense_key(with_user, ["review_id"], "review_fact_key", start=start, rows=rows)
     return keyed.select("review_fact_key", "review_id", "date_key", "restaurant_key", "user_key",
                         "rating")
 
@@ -220,18 +222,29 @@ class Build:
         """Unkeyed facts with their dim_date row (the date dimension is broadcast)."""
         return self.facts.join(F.broadcast(self.dim_date), "date_key")
 
+    @cached_property
+    def key_counts(self) -> dict[str, int]:
+        """Sizes that pick how users and facts are numbered, from one pass over the
+        selected reviews: an estimate of distinct authors and the exact fact count."""
+        start, end = self.range
+        is_fact = (F.col("date").between(F.lit(start), F.lit(end)) & F.col("user_id").isNotNull()
+                   & F.col("stars").isNotNull())
+        row = self.reviews.agg(F.approx_count_distinct("user_id", 0.02).alias("users"),
+                               F.count_if(is_fact).alias("facts")).first()
+        return {"users": int(row["users"]), "facts": int(row["facts"])}
+
     @cached_property
     def dim_restaurant(self) -> DataFrame:
         return self._keep(build_dim_restaurant(self.listings, rows=self.listing_rows))
 
     @cached_property
     def dim_user(self) -> DataFrame:
-        return self._keep(build_dim_user(self.reviews))
+        return self._keep(build_dim_user(self.reviews, rows=self.key_counts["users"]))
 
     @cached_property
     def fact_reviews(self) -> DataFrame:
         return self._keep(key_facts(self.facts, self.dim_restaurant, self.dim_user,
-                                    self.listing_rows))
+                                    self.listing_rows, rows=self.key_counts["facts"]))
 
     @cached_property
     def quarantine(self) -> DataFrame:
