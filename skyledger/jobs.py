@@ -592,7 +592,9 @@ def stream_precipitation_report(spark: SparkSession, data_dir: str) -> DataFrame
     sink, checkpoint = _stream_paths(spark, data_dir, "stream-report")
     stream_facts_from(spark, store.root, data_dir, "review.parquet", sink, checkpoint,
                       with_report=True)
-    return streaming.stored_precipitation_report(sink)
+    return streaming.stored_result(sink, "precipitation_report",
+                                   "had_precipitation boolean, num_reviews bigint, "
+                                   "average_rating double, min_rating double, max_rating double")
 
 
 def stream_daily_ratings_from(spark: SparkSession, folder: str, file_glob: str, sink: TableStore,
@@ -600,7 +602,8 @@ def stream_daily_ratings_from(spark: SparkSession, folder: str, file_glob: str,
     from skyledger.streaming import reviews as streaming
     loader = streaming.DailyRatingLoader(sink, checkpoint)
     streaming.run_available(streaming.review_stream(spark, folder, file_glob), loader, checkpoint)
-    return streaming.stored_daily_ratings(sink)
+    return streaming.stored_result(sink, "daily_ratings", "review_date date, num_reviews bigint, "
+                                   "average_rating double, num_users bigint")
 
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

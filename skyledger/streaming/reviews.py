@@ -90,6 +90,9 @@ class FactLoader:
                           F.min("rating").alias("lo"), F.max("rating").alias("hi")))
             counts["precipitation_parts"] = self.sink.write(build_id, "precipitation_parts", parts)
         self.sink.commit(build_id, counts, mode="append", tag=tag)
+        if self.with_report:
+            refresh_result(self.sink, "precipitation_report",
+                           stored_precipitation_report(self.sink))
 
 
 class DailyRatingLoader:
@@ -119,6 +122,21 @@ class DailyRatingLoader:
             counts[name] = self.sink.write(build_id, name, df)
         self.sink.commit(build_id, counts, mode="append", tag=tag)
         fresh.unpersist()
+        refresh_result(self.sink, "daily_ratings", stored_daily_ratings(self.sink))
+
+
+def refresh_result(sink: TableStore, name: str, result: DataFrame) -> None:
+    """Store the current result (a table bounded by days or groups) as a new snapshot.
+
+    It is recomputed from every committed part, so a batch that stopped before
+    this step is covered by the next one.
+    """
+    build_id = sink.new_build_id()
+    sink.commit(build_id, {name: sink.write(build_id, name, result)})
+
+
+def stored_result(sink: TableStore, name: str, schema: str) -> DataFrame:
+    return _stored_or_empty(sink, name, schema)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:

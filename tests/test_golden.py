@@ -176,3 +176,9 @@ def test_create_star_schema_gives_empty_typed_tables(spark, scratch):
     for name, df in tables.items():
         assert df.count() == 0
         assert [f.name for f in df.schema] == schemas.WAREHOUSE[name].fieldNames()
+
+
+def test_reports_from_a_missing_warehouse_fail(spark, scratch):
+    from skyledger.sources.store import WarehouseMissing
+    with pytest.raises(WarehouseMissing):
+        jobs.analysis_reports_from(spark, scratch + "/nothing-here")

@@ -56,7 +56,7 @@ def test_fact_stream_matches_batch_facts(spark, duck_sf001, scratch):
                            with_report=True)
     jobs.stream_facts_from(spark, store.root, landing, "*.parquet", sink, scratch + "/ck2",
                            with_report=True)
-    from skyledger.streaming.reviews import stored_facts, stored_precipitation_report
+    from skyledger.streaming.reviews import stored_facts, stored_precipitation_report, stored_result
     facts = stored_facts(sink)
     keys = [r[0] for r in facts.select("review_fact_key").collect()]
     assert len(keys) == len(set(keys)) and min(keys) > 0
@@ -67,3 +67,5 @@ def test_fact_stream_matches_batch_facts(spark, duck_sf001, scratch):
     assert_same_rows(got, want)
     assert_matches_sql(stored_precipitation_report(sink), duck_sf001,
                        warehouse_sql.RATING_BY_PRECIPITATION_SQL)
+    kept = stored_result(sink, "precipitation_report", "had_precipitation boolean")
+    assert_matches_sql(kept, duck_sf001, warehouse_sql.RATING_BY_PRECIPITATION_SQL)
