@@ -2,7 +2,8 @@
 
 * ``merge_review_batch``: a later batch of raw reviews extends the calendar,
   adds new users and new facts with keys continuing after the stored ones, and
-  commits only the deltas (appends), so existing rows are never rewritten.
+  commits only the deltas (appends), so existing rows are never rewritten; only
+  the deltas are validated (the stored rows were validated when written).
 * ``upsert_restaurants``: newly selected listings merge into the restaurant
   dimension without renumbering stored ones.
 * ``enrich_users``: user placeholders are filled from reviewer accounts.
@@ -85,13 +86,13 @@ def merge_review_batch(spark: SparkSession, store: TableStore, business: DataFra
 
     merged = {"dim_date": old["dim_date"].unionByName(new_days), "dim_restaurant": dims_rest,
               "dim_user": all_users, "fact_reviews": old["fact_reviews"].unionByName(new_facts)}
-    findings = warehouse.validation_findings(merged).limit(20).collect()
+    deltas = {"dim_date": new_days, "dim_user": new_users, "fact_reviews": new_facts}
+    findings = warehouse.delta_findings(old, deltas, merged).limit(20).collect()
     if findings:
         batch_sel.unpersist()
         raise ValueError(f"merge validation failed: {[r.asDict() for r in findings]}")
 
     build_id = store.new_build_id()
-    deltas = {"dim_date": new_days, "dim_user": new_users, "fact_reviews": new_facts}
     added = {}
     for name, df in deltas.items():
         added[name] = store.write(build_id, name, df, sort_by=[df.columns[0]])

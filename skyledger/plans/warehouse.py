@@ -166,6 +166,37 @@ def validation_findings(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def delta_findings(stored: dict[str, DataFrame], deltas: dict[str, DataFrame],
+                   merged: dict[str, DataFrame]) -> DataFrame:
+    """Findings for rows about to be appended to already validated tables.
+
+    Deltas must hold no nulls in required columns and no repeated keys; their
+    keys must be new to the stored table; new facts' keys must exist in the
+    merged dimensions. The cost follows the size of the deltas, not the tables.
+    """
+    row_ids = {"dim_date": "date_key", "dim_restaurant": "business_id", "dim_user": "user_id",
+               "fact_reviews": "review_id"}
+    parts = []
+    for name, delta in deltas.items():
+        parts.append(checks.not_null_findings(delta, name, schemas.REQUIRED[name],
+                                              F.col(row_ids[name])))
+        parts.append(checks.unique_findings(delta, name, schemas.UNIQUE[name]))
+        for column in schemas.UNIQUE[name]:
+            clash = (delta.select(column).where(F.col(column).isNotNull())
+                     .join(stored[name].select(column), column, "left_semi"))
+            parts.append(clash.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit("unique").alias("rule"), F.lit(name).alias("table_name"),
+                F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"),
+                (F.col("rows") + F.lit(1)).alias("rows")))
+    if "fact_reviews" in deltas:
+        dims = {col: merged[dim] for col, dim in schemas.FOREIGN_KEYS.items()}
+        parts.append(checks.foreign_key_findings(deltas["fact_reviews"], dims))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 @dataclass
 class Build:
     """One warehouse build over raw tables, computed lazily and at most once per piece."""

@@ -182,3 +182,39 @@ def test_reports_from_a_missing_warehouse_fail(spark, scratch):
     from skyledger.sources.store import WarehouseMissing
     with pytest.raises(WarehouseMissing):
         jobs.analysis_reports_from(spark, scratch + "/nothing-here")
+
+
+def test_delta_findings_catch_clashes_and_missing_keys(spark):
+    from skyledger.plans.warehouse import delta_findings
+    stored_users = spark.createDataFrame([(1, "u1", "N/A"), (2, "u2", "N/A")],
+                                         "user_key bigint, user_id string, name string")
+    new_users = spark.createDataFrame([(2, "u3", "N/A"), (3, None, "N/A")],
+                                      "user_key bigint, user_id string, name string")
+    dims = {"dim_date": spark.createDataFrame([(20200101,)], "date_key bigint"),
+            "dim_restaurant": spark.createDataFrame([(1,)], "restaurant_key bigint"),
+            "dim_user": stored_users.unionByName(new_users)}
+    facts = spark.createDataFrame([(1, "r1", 20200101, 1, 9, 4.0)],
+                                  "review_fact_key bigint, review_id string, date_key bigint, "
+                                  "restaurant_key bigint, user_key bigint, rating double")
+    found = {(r.rule, r.table_name, r.column_name, r.value) for r in delta_findings(
+        {"dim_user": stored_users, "fact_reviews": facts.limit(0)},
+        {"dim_user": new_users, "fact_reviews": facts},
+        dims).collect()}
+    assert found == {("unique", "dim_user", "user_key", "2"),
+                     ("not_null", "dim_user", "user_id", None),
+                     ("foreign_key", "fact_reviews", "user_key", "9")}
+
+
+def test_merging_a_stored_batch_again_adds_nothing(spark, scratch):
+    from skyledger.plans.incremental import merge_review_batch
+    raw = golden_raw(spark, scratch)
+    store = TableStore(spark, scratch + "/wh")
+    jobs.write_warehouse(Build(raw), store)
+    before = {n: sorted(tuple(r) for r in df.collect())
+              for n, df in jobs.read_warehouse(spark, store.root).items()}
+    added = merge_review_batch(spark, store, raw.business, raw.review, raw.daily_temperature,
+                               raw.daily_precipitation)
+    assert added == {"dim_date": 0, "dim_user": 0, "fact_reviews": 0}
+    after = {n: sorted(tuple(r) for r in df.collect())
+             for n, df in jobs.read_warehouse(spark, store.root).items()}
+    assert after == before
