@@ -24,6 +24,7 @@ WAREHOUSE_TABLES = ["dim_date", "dim_restaurant", "dim_user", "fact_reviews"]
 
 def build(spark: SparkSession, data_dir: str, params: WarehouseParams = WarehouseParams(),
           persist: bool = False) -> Build:
+    """The lazily computed warehouse build of one raw-table folder."""
     return Build(RawTables(spark, data_dir), params, persist)
 
 
@@ -57,21 +58,25 @@ def analysis_date_range(spark: SparkSession, data_dir: str,
 
 def dim_date(spark: SparkSession, data_dir: str,
              params: WarehouseParams = WarehouseParams()) -> DataFrame:
+    """Gap-free calendar of the analysis range with the station's weather."""
     return build(spark, data_dir, params).dim_date
 
 
 def dim_restaurant(spark: SparkSession, data_dir: str,
                    params: WarehouseParams = WarehouseParams()) -> DataFrame:
+    """Selected listings keyed 1..n by business_id."""
     return build(spark, data_dir, params).dim_restaurant
 
 
 def dim_user(spark: SparkSession, data_dir: str,
              params: WarehouseParams = WarehouseParams()) -> DataFrame:
+    """Authors of the selected reviews keyed 1..n by their first review_id."""
     return build(spark, data_dir, params).dim_user
 
 
 def fact_reviews(spark: SparkSession, data_dir: str,
                  params: WarehouseParams = WarehouseParams()) -> DataFrame:
+    """In-range selected reviews with an author and stars, with dimension keys."""
     return build(spark, data_dir, params).fact_reviews
 
 
@@ -158,89 +163,108 @@ def _fd(spark, data_dir, params=WarehouseParams()):
 
 
 def rating_by_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and rating statistics on wet against dry days."""
     return reports.rating_by_precipitation(_fd(spark, data_dir))
 
 
 def rating_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per band of the day's maximum temperature."""
     return reports.rating_by_temperature(_fd(spark, data_dir))
 
 
 def rating_by_weekend_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating for weekend/weekday crossed with wet/dry."""
     return reports.rating_by_weekend_precipitation(_fd(spark, data_dir))
 
 
 def daily_review_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calendar day with its review count, mean rating and weather."""
     b = build(spark, data_dir)
     return reports.daily_review_weather(b.dim_date, b.facts)
 
 
 def rolling_rating_7day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day review count, mean rating and wet days per calendar day."""
     b = build(spark, data_dir)
     return reports.rolling_rating_7day(b.dim_date, b.facts)
 
 
 def monthly_rating_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of the calendar: weather summary, review count and mean rating."""
     b = build(spark, data_dir)
     return reports.monthly_rating_weather(b.dim_date, b.facts)
 
 
 def rating_histogram_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of ratings within each temperature band."""
     return reports.rating_histogram_by_band(_fd(spark, data_dir))
 
 
 def temperature_band_by_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating per temperature band and weekend flag."""
     return reports.temperature_band_by_weekend(_fd(spark, data_dir))
 
 
 def yearly_rating_by_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: wet and dry review counts, mean ratings and shares."""
     return reports.yearly_rating_by_precipitation(_fd(spark, data_dir))
 
 
 def rating_by_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count, mean rating and wet share per day of the week."""
     return reports.rating_by_day_of_week(_fd(spark, data_dir))
 
 
 def restaurant_wet_dry_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant: mean rating on wet days minus on dry days."""
     b = build(spark, data_dir)
     return reports.restaurant_wet_dry_gap(b.facts_by_day, b.dim_restaurant)
 
 
 def reviewer_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: mean rating on wet days against dry days."""
     b = build(spark, data_dir)
     return reports.reviewer_weather_sensitivity(b.facts_by_day, b.dim_user)
 
 
 def listing_vs_review_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's listed stars against the mean rating of its facts."""
     b = build(spark, data_dir)
     return reports.listing_vs_review_stars(b.facts, b.dim_restaurant)
 
 
 def top_restaurants_by_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten restaurants with most facts, ties to the smaller business_id."""
     b = build(spark, data_dir)
     return reports.top_restaurants_by_reviews(b.facts, b.dim_restaurant)
 
 
 def category_rating_by_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wet/dry review count and mean rating per listing category."""
     from skyledger.functions.text import split_categories
     b = build(spark, data_dir)
     return reports.category_rating_by_precipitation(b.facts_by_day, b.listings, split_categories)
 
 
 def precipitation_rating_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t statistic and degrees of freedom, wet against dry ratings."""
     return reports.precipitation_rating_ttest(_fd(spark, data_dir))
 
 
 def wet_spell_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and mean rating within each run of consecutive wet days."""
     b = build(spark, data_dir)
     return reports.wet_spell_ratings(b.dim_date, b.facts)
 
 
 def rating_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of rating on max temperature, precipitation, weekend."""
     return reports.rating_weather_regression(_fd(spark, data_dir))
 
 
 def sampled_rating_by_precipitation(spark: SparkSession, data_dir: str,
                                     fraction: float = 0.1) -> DataFrame:
+    """Wet/dry report estimated from a hash-selected sample of the facts."""
     return reports.sampled_rating_by_precipitation(_fd(spark, data_dir), fraction)
 
 
@@ -259,16 +283,19 @@ def quarantine_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days missing from each station's feed within its own span."""
     from skyledger.plans import weather
     return weather.weather_coverage_gaps(*_feeds(spark, data_dir))
 
 
 def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly climate summary per station from the cleaned weather."""
     from skyledger.plans import weather
     return weather.station_monthly_climate(clean_weather(spark, data_dir))
 
 
 def fill_temperature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free daily weather per station, last known temperatures carried forward."""
     from skyledger.plans import weather
     return weather.fill_temperature_gaps(clean_weather(spark, data_dir))
 
@@ -323,12 +350,14 @@ def ingest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose listing or author is missing from the raw tables."""
     from skyledger.plans.reviews import orphan_reviews as orphans
     raw = RawTables(spark, data_dir)
     return orphans(raw.review, raw.business, raw.reviewer)
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each located listing with its nearest weather station and the distance."""
     from skyledger.plans.listings import located
     from skyledger.plans.listings import nearest_station as nearest
     raw = RawTables(spark, data_dir)
@@ -342,39 +371,46 @@ def _city_inputs(spark, data_dir):
 
 def city_rating_by_precipitation(spark: SparkSession, data_dir: str,
                                  pattern: str | None = WarehouseParams().pattern) -> DataFrame:
+    """Wet/dry ratings per city, each listing judged by its nearest station."""
     from skyledger.plans import activity
     return activity.city_rating_by_precipitation(*_city_inputs(spark, data_dir), pattern)
 
 
 def city_rating_by_temperature(spark: SparkSession, data_dir: str,
                                pattern: str | None = WarehouseParams().pattern) -> DataFrame:
+    """Ratings per city and temperature band of the nearest station."""
     from skyledger.plans import activity
     return activity.city_rating_by_temperature(*_city_inputs(spark, data_dir), pattern)
 
 
 def city_monthly_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly review volume, listings reviewed and mean rating per city."""
     from skyledger.plans import activity
     raw = RawTables(spark, data_dir)
     return activity.city_monthly_reviews(raw.review, raw.business)
 
 
 def restaurant_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly review count, mean rating and distinct authors per listing."""
     from skyledger.plans import activity
     return activity.restaurant_monthly_ratings(RawTables(spark, data_dir).review)
 
 
 def reviewer_activity_vs_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's reviews found against the counts its profile claims."""
     from skyledger.plans import activity
     raw = RawTables(spark, data_dir)
     return activity.reviewer_activity_vs_profile(raw.review, raw.reviewer)
 
 
 def approx_distinct_reviewers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per month (HyperLogLog++)."""
     from skyledger.plans import activity
     return activity.approx_distinct_reviewers_by_month(RawTables(spark, data_dir).review)
 
 
 def approx_review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile text length per rating."""
     from skyledger.plans import activity
     return activity.approx_review_length_quantiles(RawTables(spark, data_dir).review)
 
@@ -386,6 +422,7 @@ PROFILED_TABLES = ["business", "review", "reviewer", "weather_station", "daily_t
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls, blanks and exact distinct values of every raw column."""
     from skyledger.plans.profiling import profile_columns
     from skyledger.sources.tables import read_raw_as_is
     parts = [profile_columns(read_raw_as_is(spark, data_dir, t), t) for t in PROFILED_TABLES]
@@ -396,6 +433,7 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Natural keys found in more than one raw row, repeats told from conflicts."""
     from skyledger.plans.profiling import repeated_keys
     raw = RawTables(spark, data_dir)
     station_day = F.concat(F.col("station_id"), F.lit("|"), F.col("date"))
@@ -427,6 +465,7 @@ REQUIRED_COLUMNS = {
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns the build reads that are absent or hold no value."""
     from skyledger.plans.profiling import required_column_report
     from skyledger.sources.tables import read_raw_as_is
     parts = [required_column_report(read_raw_as_is(spark, data_dir, t), t, NEEDED_COLUMNS[t],
@@ -477,7 +516,8 @@ def stage_counts(spark: SparkSession, data_dir: str,
               ("reviews_of_selected", of_selected), ("reviews_dated", rc["dated"]),
               ("reviews_in_range", rc["rng"]), ("fact_rows", b.facts.count()),
               ("weather_days", b.weather.count()), ("dim_date_days", (end - start).days + 1),
-              ("restaurants", b.listing_rows), ("users", warehouse.first_reviews(b.reviews).count())]
+              ("restaurants", b.listing_rows),
+              ("users", warehouse.first_reviews(b.reviews).count())]
     return spark.createDataFrame([(k, int(v)) for k, v in counts], "stage string, row_count bigint")
 
 
@@ -555,7 +595,9 @@ def query_warehouse_sql(spark: SparkSession, warehouse_dir: str, sql: str) -> Da
     return spark.sql(sql)
 
 
-def query_warehouse(spark: SparkSession, data_dir: str, sql: str = DEFAULT_WAREHOUSE_SQL) -> DataFrame:
+def query_warehouse(spark: SparkSession, data_dir: str,
+                    sql: str = DEFAULT_WAREHOUSE_SQL) -> DataFrame:
+    """Spark SQL over the stored warehouse tables (default: the wet/dry report)."""
     store = _built_store(spark, data_dir)
     return query_warehouse_sql(spark, store.root, sql)
 
@@ -599,6 +641,7 @@ def stream_precipitation_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_daily_ratings_from(spark: SparkSession, folder: str, file_glob: str, sink: TableStore,
                               checkpoint: str) -> DataFrame:
+    """Stream review files of a folder into the stored per-day ratings."""
     from skyledger.streaming import reviews as streaming
     loader = streaming.DailyRatingLoader(sink, checkpoint)
     streaming.run_available(streaming.review_stream(spark, folder, file_glob), loader, checkpoint)
@@ -615,11 +658,13 @@ def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- graph and learning
 
 def reviewer_friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewer's circle of friends: smallest reachable id and size."""
     from skyledger.plans.social import reviewer_friend_components as circles
     return circles(RawTables(spark, data_dir).reviewer)
 
 
 def review_polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favourable-review probabilities for held-out reviews, learned from text."""
     from skyledger.plans.polarity import review_polarity_classifier as classify
     return classify(RawTables(spark, data_dir).review)
 
@@ -651,8 +696,9 @@ def build_multi_city_warehouse(spark: SparkSession, data_dir: str,
                                  "table_name string, row_count bigint")
 
 
-def multi_city_rating_by_precipitation(spark: SparkSession, data_dir: str,
-                                       pattern: str | None = WarehouseParams().pattern) -> DataFrame:
+def multi_city_rating_by_precipitation(
+        spark: SparkSession, data_dir: str,
+        pattern: str | None = WarehouseParams().pattern) -> DataFrame:
     """Wet/dry ratings per city over the multi-city star schema (in-range facts with an
     author and stars, weather of each restaurant's nearest station)."""
     from skyledger.plans.multicity import build_multi_city, city_wet_dry_report
