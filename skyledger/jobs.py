@@ -722,3 +722,10 @@ def restaurant_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per restaurant and year: facts, mean rating and its change from the previous year."""
     b = build(spark, data_dir)
     return reports.restaurant_rating_trend(b.facts_by_day, b.dim_restaurant)
+
+
+def city_weather_sensitivity(spark: SparkSession, data_dir: str,
+                             pattern: str | None = WarehouseParams().pattern) -> DataFrame:
+    """Per city: how much rain moves ratings (wet-minus-dry gap and Welch t statistic)."""
+    from skyledger.plans import activity
+    return activity.city_weather_sensitivity(*_city_inputs(spark, data_dir), pattern)

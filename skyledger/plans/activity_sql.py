@@ -310,3 +310,18 @@ _NEEDED = {
 
 CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join(
     _required(t, c, bool(r)) for t, cols in _NEEDED.items() for c, r in cols)
+
+CITY_WEATHER_SENSITIVITY_SQL = _CITY + """,
+g AS (SELECT state, city,
+             count(*) FILTER (WHERE precipitation_mm > 0) AS nw,
+             count(*) FILTER (WHERE NOT precipitation_mm > 0) AS nd,
+             avg(stars) FILTER (WHERE precipitation_mm > 0) AS mw,
+             avg(stars) FILTER (WHERE NOT precipitation_mm > 0) AS md,
+             var_samp(stars) FILTER (WHERE precipitation_mm > 0) AS vw,
+             var_samp(stars) FILTER (WHERE NOT precipitation_mm > 0) AS vd
+      FROM joined GROUP BY state, city)
+SELECT state, city, nw AS wet_reviews, nd AS dry_reviews, mw AS wet_avg, md AS dry_avg,
+       mw - md AS gap,
+       CASE WHEN nw >= 2 AND nd >= 2 AND NOT (vw = 0 AND vd = 0)
+            THEN (mw - md) / sqrt(vw / nw + vd / nd) END AS t
+FROM g"""

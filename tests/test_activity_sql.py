@@ -49,3 +49,10 @@ def test_multi_city_wet_dry_report(spark, duck_sf001):
 def test_multi_city_temperature_report(spark, duck_sf001):
     df = jobs.multi_city_rating_by_temperature(spark, data_dir("sf0.01"))
     assert_matches_sql(df, duck_sf001, ref.MULTI_CITY_RATING_BY_TEMPERATURE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_city_weather_sensitivity(spark, duck_sf001, duck_odd, folder):
+    con = duck_sf001 if folder == "sf0.01" else duck_odd
+    df = jobs.city_weather_sensitivity(spark, data_dir(folder))
+    assert_matches_sql(df, con, ref.CITY_WEATHER_SENSITIVITY_SQL, rel=1e-7)
