@@ -30,12 +30,12 @@ def undirected_edges(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Columns id, component (the smallest id reachable from it, itself included)."""
     checkpoint_dir(nodes.sparkSession)
     edges = edges.checkpoint(eager=True)
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label")
         best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
@@ -48,4 +48,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = jumped
         if changed == 0:
             return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
