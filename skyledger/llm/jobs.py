@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontaminate, neardup, repeats
+from skyledger.llm import decontaminate, language, neardup, perplexity, repeats
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed",
                                                F.sha2(words, 256).alias("kept_sha256"))
+
+
+def _fold(folds: int = 5) -> F.Column:
+    """The fold of a document, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a byte model and a word model of four fifths of all documents."""
+    scored = perplexity.score_documents(read_table(spark, data_dir, "documents"), _fold() != 1)
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, predicted from its text by models of four fifths of the labelled documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.LanguageModel(docs.where(_fold() != 0))
+    found = model.predict(docs, keep=["doc_id"])
+    return found.select("doc_id", (_fold() == 0).alias("held_out"), "lang_pred", "score")
