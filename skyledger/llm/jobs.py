@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontaminate, language, neardup, perplexity, repeats
+from skyledger.llm import (decontaminate, language, neardup, packing, perplexity, repeats, tokenfile,
+                           tokens)
+from skyledger.session import checkpoint_dir
+
+# A vocabulary that folds case and drops white space, so words can be encoded one by one.
+TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +60,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.LanguageModel(docs.where(_fold() != 0))
     found = model.predict(docs, keep=["doc_id"])
     return found.select("doc_id", (_fold() == 0).alias("held_out"), "lang_pred", "score")
+
+
+def _tokenizer(folder: str | None) -> str:
+    return tokens.read_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in training sequences of 4,096 ids, a row for each piece of a document."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer(tokenizer_dir),
+                                    end=2, by_word=True)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as token ids, written to compressed files in the shared folder and read back."""
+    path = f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    tokenfile.write_tokens(read_table(spark, data_dir, "documents"), path, _tokenizer(tokenizer_dir),
+                           end=1, by_word=True)
+    return tokenfile.read_tokens(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
