@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import (decontaminate, language, neardup, packing, perplexity, repeats, tokenfile,
-                           tokens)
+from skyledger.llm import (decontaminate, language, licenses, neardup, packing, perplexity, quality, repeats,
+                           tokenfile, tokens, toxicity)
 from skyledger.session import checkpoint_dir
 
 # A vocabulary that folds case and drops white space, so words can be encoded one by one.
@@ -66,14 +66,18 @@ def _tokenizer(folder: str | None) -> str:
     return tokens.read_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents in training sequences of 4,096 ids, a row for each piece of a document."""
-    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer(tokenizer_dir),
-                                    end=2, by_word=True)
+def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents in training sequences of 4,096 ids: a row for each piece, with a digest of its ids."""
+    pieces = packing.pack_documents(docs, _tokenizer(tokenizer_dir), end=2, by_word=True)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
 
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents of the table in training sequences."""
+    return packed(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
 def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as token ids, written to compressed files in the shared folder and read back."""
     path = f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
@@ -81,3 +85,28 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
                            end=1, by_word=True)
     return tokenfile.read_tokens(spark, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A classifier of what the table of labels calls toxic, learned from four fifths of its documents."""
+    labels = read_table(spark, data_dir, "labels").where(_fold() != 0)
+    return toxicity.ToxicityModel(toxicity.labelled_sample(docs, labels, "toxic"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and whether it is likelier than not."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity_model(spark, docs, data_dir).score(docs, keep=["doc_id"])
+    return scored.select("doc_id", (_fold() == 0).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality measures and whether it passes all rules."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.judge(docs).select("doc_id", "quality.*")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))

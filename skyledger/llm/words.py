@@ -34,7 +34,7 @@ def _power(base: int, size: int) -> np.ndarray:
     """base**0, base**1, ... modulo 2**64; kept for the next call."""
     have = _powers.get(base)
     if have is None or len(have) < size:
-        steps = np.full(max(size, CHUNK_BYTES + 1), base, np.uint64)
+        steps = np.full(max(size, 2 * len(have) if have is not None else 1), base, np.uint64)
         steps[0] = 1
         have = _powers[base] = np.multiply.accumulate(steps)
     return have[:size]
