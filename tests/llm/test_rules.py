@@ -28,7 +28,7 @@ def test_measures_match_a_plain_count(documents):
 
 def test_verdicts(documents):
     plain = " ".join(f"the owl {k} is in {k} of a {k} tree" for k in range(20))
-    texts = [plain, plain.replace("owl", "owl### ###"), re.sub(r"the|is|in|a\b", "qu", plain), "\n".join(["a b c"] * 99)]
+    texts = [plain, plain.replace("owl", "owl### ###"), re.sub(r"the|is|in|of|a\b", "qu", plain), "\n".join(["a b c"] * 99)]
     assert [r.quality.kept for r in quality.judge(documents(texts)).orderBy("doc_id").collect()] == [True, False, False, False]
 
 
