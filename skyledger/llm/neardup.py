@@ -8,10 +8,10 @@ logarithmic scale, so registers of similar sets are often equal. The steps:
    of its set. Documents with equal sets are one class; only a class's smallest
    id goes on.
 2. Registers are compared in bands. Classes that agree on a whole band share a
-   bucket. Each bucket first compares its members with one hub, chosen anew in
-   each round, which joins a large group of copies by a number of comparisons
-   linear in its size. Only pairs that are in different components after that are
-   compared directly.
+   bucket. Each bucket first compares its members with one of them, its hub, and
+   those still apart with several more, which joins a large group of copies by a
+   number of comparisons linear in its size. Only pairs that are in different
+   components after that are compared directly.
 3. A pair goes on if the likelihood of its registers, given both set sizes,
    doesn't rule out the threshold. The full sets decide.
 """
@@ -34,7 +34,11 @@ BANDS, ROWS = 40, 5  # a pair at the threshold misses every band once in 50,000
 STEP = 1.001  # base of the registers' logarithmic scale
 # A pair is compared in full unless its estimate is lower than this: five standard errors.
 LEAST_ESTIMATE = 0.60
-HUB_ROUNDS = 2
+# Two lone members of a bucket are compared if at most this many of their registers' last bits differ.
+# At the threshold 25 of 200 do on average, and five standard errors more than that are allowed.
+MOST_BITS = 48
+BLOCK = 1000  # members of a component, and strays, that one task compares at a time
+HUBS = (1, 8)  # of a bucket in each round
 
 _RNG = np.random.default_rng(7)
 _FLIP = _RNG.integers(0, 2**64, BANDS * ROWS, dtype=np.uint64)
@@ -57,10 +61,10 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
             sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
         else:
             own = words.hash[words.doc[k]: words.doc[k + 1]]
-            code = np.uint64(n)
+            code = np.full(min(n, 1), n, np.uint64)
             for word in own:
-                code = mix(np.atleast_1d(code * np.uint64(0x9E3779B97F4A7C15) + word))[0]
-            sets.append(np.full(min(n, 1), code, np.uint64))
+                code = mix(code * np.uint64(0x9E3779B97F4A7C15) + word)
+            sets.append(code)
     sizes = np.array([len(x) for x in sets])
     return np.concatenate([*sets, np.zeros(0, np.uint64)]), np.concatenate([[0], np.cumsum(sizes)])
 
@@ -82,7 +86,8 @@ def registers(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Per document: its id, ``n_shingles``, a digest of the set (``high``, ``low``) and ``sketch``.
+    """Per document: its id, ``n_shingles``, a digest of the set (``high``, ``low``), ``sketch`` and the last
+    bits of its registers as longs, ``bits``.
 
     A text without words, or a null one, has no shingles and a null sketch.
     """
@@ -93,14 +98,17 @@ def sketch(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
             full = np.flatnonzero(sizes)
             high, low = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64)
             made: list = [None] * len(sizes)
+            bits: list = [None] * len(sizes)
             if len(full):
                 high[full] = np.add.reduceat(mix(codes), at[full])
                 low[full] = np.add.reduceat(mix(codes ^ _FLIP[0]), at[full])
                 for k, row in zip(full, registers(codes, np.append(at[full], at[-1]))):
                     made[k] = row.tobytes()
-            return [sizes.astype(np.int64), high.view(np.int64), low.view(np.int64), made]
+                    last = np.packbits((row & 1).astype(np.uint8)).tobytes()
+                    bits[k] = np.frombuffer(last + b"\0" * (-len(last) % 8), np.int64)
+            return [sizes.astype(np.int64), high.view(np.int64), low.view(np.int64), made, bits]
         return work
-    return map_texts(docs, setup, "n_shingles long, high long, low long, sketch binary",
+    return map_texts(docs, setup, "n_shingles long, high long, low long, sketch binary, bits array<long>",
                      keep=[id_column])
 
 
@@ -140,12 +148,17 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(keep, "a long, b long"))
 
 
+def _linked(ours: str, theirs: str) -> F.Column:
+    """Whether two columns of shingles share enough of their union."""
+    both, total = F.size(F.array_intersect(ours, theirs)), F.size(ours) + F.size(theirs)
+    least, most = F.least(F.size(ours), F.size(theirs)), F.greatest(F.size(ours), F.size(theirs))
+    return (100 * least >= SIMILARITY * most) & (100 * both >= SIMILARITY * (total - both))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs whose full sets reach the threshold."""
     side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * both >= SIMILARITY * (F.size("set_a") + F.size("set_b") - both))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where(_linked("set_a", "set_b"))
             .select("a", "b"))
 
 
@@ -168,7 +181,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     sketches = saved(sketch(docs.select(F.col(id_column).cast("long").alias("id"), "text"), "id"))
     digest = ["n_shingles", "high", "low"]
     filled = sketches.where("n_shingles > 0 and id is not null")
-    classes = saved(filled.groupBy(*digest).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")))
+    classes = saved(filled.groupBy(*digest).agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"),
+                                                 F.first("bits").alias("bits")))
 
     width = 2 * ROWS
     keys = F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", k * width + 1, width))
@@ -180,29 +194,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     texts = docs.select(F.col(id_column).cast("long").alias("id"), "text")
     sets = saved(_sets(join_checked(texts, wanted, "id", "left_semi")))
 
-    links, tried = None, None
-    component = F.col("id")
-    labelled = members.withColumn("component", component)
-    for turn in range(HUB_ROUNDS + 1):
-        if turn < HUB_ROUNDS:
-            # The hub's component is one side, so members that it has joined aren't compared again.
-            order = F.col("id") if turn == 0 else F.xxhash64(F.lit(turn), "id")
-            hubs = labelled.groupBy("bucket").agg(
-                F.min(F.struct(order.alias("order"), "id", "component")).alias("hub"))
-            pairs = (labelled.join(hubs, "bucket").where(F.col("component") != F.col("hub.component"))
-                     .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")))
-        else:
-            pairs = _across(labelled)
-        pairs = pairs.distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = saved(pairs)
-        tried = pairs if tried is None else tried.union(pairs)
+    labelled, links = members.withColumn("component", F.col("id")), None
+    for hubs in HUBS:
+        pairs = saved(_with_hubs(labelled, hubs))
         found = saved(_confirmed(_likely(pairs, classes), sets))
         links = found if links is None else links.union(found)
-        joined = _components(classes, links)
-        labelled = (members.join(joined, "id", "left")
-                    .withColumn("component", F.coalesce("component", "id")))
+        labelled = _label(members, _components(classes, links))
+    links = links.union(saved(_strays(labelled, classes.select("id", "bits"), sets)))
+    joined = _components(classes, links)
 
     rows = (sketches.join(classes.select(*digest, F.col("id").alias("class")), digest, "left")
             .join(joined.withColumnRenamed("id", "class"), "class", "left")
@@ -221,18 +220,77 @@ def _sets(texts: DataFrame) -> DataFrame:
     return map_texts(texts, setup, "shingles array<long>", keep=["id"])
 
 
-def _across(labelled: DataFrame) -> DataFrame:
-    """Pairs of a bucket's members in different components.
+def _label(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members with their component; one without links is ``alone`` in its own."""
+    return (members.join(joined, "id", "left").withColumn("alone", F.col("component").isNull())
+            .withColumn("component", F.coalesce("component", "id")))
+
+
+def _with_hubs(labelled: DataFrame, hubs: int) -> DataFrame:
+    """Pairs of each bucket's members with its hubs, unless they are in one component already."""
+    first = [F.min(F.struct(F.xxhash64(F.lit(hubs + k), "id").alias("order"), "id", "component"))
+             for k in range(hubs)]
+    chosen = labelled.groupBy("bucket").agg(F.array(*first).alias("hubs"))
+    return (labelled.join(chosen, "bucket").select("id", "component", F.explode("hubs").alias("hub"))
+            .where(F.col("component") != F.col("hub.component"))
+            .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
+
+
+def _strays(labelled: DataFrame, bits: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members of a bucket that are still in different components.
 
-    Members meet by (bucket, pair of components), so a large component costs a
-    row per member and other component, not a comparison of all members.
+    Of any two, one is outside the bucket's largest component. These strays are
+    compared with the bucket's other components, a block of strays against a block
+    of members at a time; only links leave the task.
     """
-    parts = labelled.select("bucket", "component").distinct()
-    mixed = parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    parts = parts.join(mixed, "bucket")
-    facing = labelled.join(parts.withColumnRenamed("component", "other"), "bucket").where(
-        F.col("component") != F.col("other"))
-    low = facing.where("component < other").selectExpr("bucket", "component as c", "other as d", "id as x")
-    high = facing.where("component > other").selectExpr("bucket", "other as c", "component as d", "id as y")
-    return low.join(high, ["bucket", "c", "d"]).select(F.least("x", "y").alias("a"),
-                                                       F.greatest("x", "y").alias("b"))
+    parts = labelled.groupBy("bucket", "component", "alone").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("bucket", "main.component"))
+    strays = labelled.join(mixed.withColumnRenamed("component", "main"), "bucket").where("component != main")
+    others = (parts.join(mixed.select("bucket"), "bucket")
+              .select("bucket", F.col("component").alias("other"), F.col("alone").alias("single"))
+              .join(bits.select(F.col("id").alias("other"), F.col("bits").alias("theirs")), "other"))
+    apart = sum((F.bit_count(F.get("bits", F.lit(k)).bitwiseXOR(F.get("theirs", F.lit(k))))
+                 for k in range(-(-BANDS * ROWS // 64))), F.lit(0))
+    # Each pair of lone members is compared once: from its stray, or from the larger id if both are.
+    wanted = (F.col("component") != F.col("other")) & (
+        ~F.col("single") | (apart <= MOST_BITS) &
+        (~F.col("alone") | (F.col("other") == F.col("main")) | (F.col("id") > F.col("other"))))
+    facing = saved(strays.join(bits, "id").join(others, "bucket").where(wanted).select("id", "other").distinct())
+    members = labelled.select("id", F.col("component").alias("other")).distinct()
+
+    blocks = lambda rows, name: rows.groupBy("other").agg((F.floor((F.count(F.lit(1)) - 1) / BLOCK) + 1).alias(name))
+    key = ["other", "across", "down"]
+    grid = blocks(facing, "across").join(blocks(members, "down"), "other")
+    spread = lambda rows, own, rest: (rows.join(grid, "other").join(sets, "id")
+                                      .withColumn(own, F.pmod(F.xxhash64("id"), own))
+                                      .withColumn(rest, F.explode(F.sequence(F.lit(0), F.col(rest) - 1)))
+                                      .select(*(F.col(c).alias(c) for c in (*key, "id", "shingles"))))
+    return (spread(facing, "across", "down").groupBy(*key)
+            .cogroup(spread(members, "down", "across").groupBy(*key)).applyInArrow(_compare, "a long, b long"))
+
+
+def _compare(strays: pa.Table, members: pa.Table) -> pa.Table:
+    """Pairs of a stray and a member whose full sets reach the threshold."""
+    def flat(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lists = [c for c in table.column("shingles").chunks if len(c)]
+        sizes = [c.value_lengths().to_numpy() for c in lists]
+        codes = [c.flatten().to_numpy() for c in lists]
+        return table.column("id").to_numpy(), np.concatenate([*sizes, np.zeros(0, int)]), np.concatenate([*codes, np.zeros(0, np.int64)])
+
+    (a, n, ours), (b, m, theirs) = flat(strays), flat(members)
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    if len(a) and len(b):
+        known, theirs = np.unique(theirs, return_inverse=True)
+        at, start = np.minimum(np.searchsorted(known, ours), len(known) - 1), np.cumsum(m) - m
+        at[known[at] != ours] = len(known)
+        flag = np.zeros(len(known) + 1, bool)
+        for k, end in enumerate(np.cumsum(n)):
+            own = at[end - n[k]: end]
+            flag[own] = True
+            both = np.add.reduceat(flag[theirs], start, dtype=np.int64)
+            flag[own] = False
+            near = b[100 * both >= SIMILARITY * (n[k] + m - both)]
+            found.append((np.full(len(near), a[k]), near))
+    x, y = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+    return pa.table({"a": x, "b": y})
