@@ -71,14 +71,14 @@ def _runs(texts: DataFrame) -> DataFrame:
     return map_texts(texts, setup, _RUNS, keep=["id"]).select("id", F.inline("runs"))
 
 
-def _stretches(texts: DataFrame) -> DataFrame:
+def _stretches(marked: DataFrame) -> DataFrame:
     """Word codes of each document's recurring runs, joined where they touch and share a shard."""
     def setup():
         def work(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list:
             words = split_words(data, offsets, SPACES, lower=False)
             codes = (words.hash >> np.uint64(33)).astype(np.int32)
             made = []
-            for k, runs in enumerate(rows.column("runs")):
+            for k, runs in enumerate(rows.column("_runs")):
                 own = codes[words.doc[k]: words.doc[k + 1]]
                 runs = runs.values
                 start, n, shard = (runs.field(c).to_numpy() for c in ("start", "n", "shard"))
@@ -90,9 +90,10 @@ def _stretches(texts: DataFrame) -> DataFrame:
                                                 end[np.r_[cut - 1, -1]].tolist())])
             return [made]
         return work
-    found = map_texts(texts, setup, "parts array<struct<shard: long, start: int, codes: array<int>>>",
-                      keep=["id"], needs=("runs",))
-    return found.select("id", F.inline("parts"))
+    # All columns are read, as where the words are cut: then both uses share one shuffle of the texts.
+    found = map_texts(marked, setup, "_parts array<struct<shard: long, start: int, codes: array<int>>>",
+                      keep=["_id"], needs=tuple(marked.columns))
+    return found.select(F.col("_id").alias("id"), F.inline("_parts"))
 
 
 def _locate(shard: np.ndarray, doc: np.ndarray, at: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -164,13 +165,14 @@ def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(id, first, last): word ranges of documents that an earlier document also has.
 
-    ``texts`` has the columns ``id``, a distinct long that isn't null, and ``text``.
+    ``texts`` has the columns ``_id``, a distinct long that isn't null, and ``text``.
     """
-    runs = _runs(texts)
+    runs = _runs(texts.select(F.col("_id").alias("id"), "text"))
     firsts = runs.groupBy("phrase").agg(F.min("id").alias("shard"), F.max("id").alias("last"))
     shared = runs.join(firsts.where("shard < last"), "phrase")
-    lists = shared.groupBy("id").agg(F.collect_list(F.struct("start", "n", "shard")).alias("runs"))
-    parts = _stretches(texts.join(lists, "id"))
+    lists = (shared.groupBy(F.col("id").alias("_id"))
+             .agg(F.collect_list(F.struct("start", "n", "shard")).alias("_runs")))
+    parts = _stretches(texts.join(lists, "_id"))
     return (parts.repartition("shard").sortWithinPartitions("shard", "id", "start")
             .mapInArrow(_found, "id long, first int, last int"))
 
@@ -186,7 +188,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """
     ids = docs.withColumn("_id", F.col(f"`{id_column}`").cast("long"))
     known = ids.where(F.col("_id").isNotNull())
-    spans = repeated_spans(known.select(F.col("_id").alias("id"), "text"))
+    spans = repeated_spans(known)
     spans = spans.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("first", "last")).alias("_cut"))
     nothing = F.lit(None).cast(spans.schema["_cut"].dataType)
     marked = known.join(spans, "_id", "left").unionByName(
