@@ -3,11 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMPACT_DAY = r"^[0-9]{8}$"
+_COMPACT_DAY = r"^[0-9]{8}\z"
 # yyyy-MM-dd with an optional HH:mm:ss; months, days and clock fields in range.
 # Whether the day exists in its month (Feb 30) is left to the strict date parser.
 _REVIEW_TIME = (r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
-                r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$")
+                r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z")
 
 
 def parse_compact_date(col: Column) -> Column:

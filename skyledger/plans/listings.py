@@ -14,13 +14,17 @@ from skyledger.params import WarehouseParams
 BUSINESS_COLUMNS = ["business_id", "name", "address", "city", "state", "postal_code", "latitude",
                     "longitude", "stars", "review_count", "is_open", "categories"]
 
-# Largest station table the nearest-station match folds into one expression.
-STATION_LIMIT = 5000
+
+def with_categories(business: DataFrame) -> DataFrame:
+    """Listings with a ``categories`` column, null where the export has none."""
+    if "categories" in business.columns:
+        return business
+    return business.withColumn("categories", F.lit(None).cast("string"))
 
 
 def flattened(business: DataFrame) -> DataFrame:
     """Listings, one per business_id, with categories flattened to text."""
-    return drop_repeats(business.select(*BUSINESS_COLUMNS), ["business_id"]).withColumn(
+    return drop_repeats(with_categories(business).select(*BUSINESS_COLUMNS), ["business_id"]).withColumn(
         "categories", flatten_categories(F.col("categories")))
 
 
@@ -37,12 +41,12 @@ def select_businesses(business: DataFrame, params: WarehouseParams = WarehousePa
 
     Rows are tested before repeats are dropped (copies are identical, so the
     kept set is the same): the state equality then reaches the Parquet scan and
-    only matching rows are shuffled.
+    only matching rows are shuffled. An export without categories skips their test.
     """
-    rows = business.select(*BUSINESS_COLUMNS).where(F.col("state") == F.lit(params.state))
+    rows = with_categories(business).select(*BUSINESS_COLUMNS).where(F.col("state") == F.lit(params.state))
     rows = rows.withColumn("categories", flatten_categories(F.col("categories")))
     cond = city_test(params.city)
-    if params.pattern is not None:
+    if params.pattern is not None and "categories" in business.columns:
         cond = cond & category_matches(F.col("categories"), params.pattern)
     return drop_repeats(rows.where(cond), ["business_id"]).select(*BUSINESS_COLUMNS)
 
@@ -66,23 +70,16 @@ def located(business: DataFrame) -> DataFrame:
 def nearest_station(listings: DataFrame, stations: DataFrame) -> DataFrame:
     """Each located listing with its nearest station (ties to the smaller station_id).
 
-    The station table is a small lookup table; its size is checked, and its
-    rows become one array literal evaluated per listing, so the match runs
-    inside generated code with no join and no pairing of listings.
+    The stations meet in one broadcast row, a small reference table beside the
+    listings. One expression runs over them for each listing, so no pairs of
+    listings and stations are made. Without stations there are no rows.
     """
-    rows = (stations.select("station_id", "latitude", "longitude").dropDuplicates(["station_id"])
-            .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-            .limit(STATION_LIMIT + 1).collect())
-    if len(rows) > STATION_LIMIT:
-        raise ValueError(f"station table exceeds {STATION_LIMIT} rows")
-    if not rows:
-        return listings.select("business_id", F.lit(None).cast("string").alias("station_id"),
-                               F.lit(None).cast("double").alias("distance_km")).limit(0)
-    lat, lon = F.col("latitude"), F.col("longitude")
-    candidates = F.array(*[
-        F.struct(haversine_km(lat, lon, F.lit(r["latitude"]), F.lit(r["longitude"])).alias("d"),
-                 F.lit(r["station_id"]).alias("s"))
-        for r in rows])
-    best = F.array_min(candidates)
-    return listings.select("business_id", best["s"].alias("station_id"),
-                           best["d"].alias("distance_km"))
+    known = (stations.select("station_id", "latitude", "longitude").dropDuplicates(["station_id"])
+             .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+             .agg(F.collect_list(F.struct("station_id", "latitude", "longitude")).alias("stations"))
+             .where(F.size("stations") > 0))
+    away = F.transform("stations", lambda s: F.struct(
+        haversine_km(F.col("latitude"), F.col("longitude"), s["latitude"], s["longitude"]).alias("d"),
+        s["station_id"].alias("s")))
+    best = listings.crossJoin(F.broadcast(known)).select("business_id", F.array_min(away).alias("best"))
+    return best.select("business_id", F.col("best.s").alias("station_id"), F.col("best.d").alias("distance_km"))

@@ -256,7 +256,10 @@ def rating_weather_regression(fd: DataFrame) -> DataFrame:
         for j in range(i, 4):
             xtx[i, j] = xtx[j, i] = row[f"xx{i}{j}"] or 0.0
     xty = np.array([row[f"xy{i}"] or 0.0 for i in range(4)])
-    if n < 4 or np.linalg.matrix_rank(xtx) < 4:
+    # Scaled to a unit diagonal, a rank below four shows whatever the terms' units; the
+    # tolerance allows for the rounding of long sums.
+    scale = np.sqrt(np.diag(xtx))
+    if n < 4 or not scale.all() or np.linalg.eigvalsh(xtx / np.outer(scale, scale))[0] < 1e-10:
         raise ValueError("regression is not identifiable: the fit is not unique")
     beta = np.linalg.solve(xtx, xty)
     spark = fd.sparkSession

@@ -38,10 +38,6 @@ from skyledger.plans.reviews import select_reviews
 from skyledger.plans.weather import clean_weather
 from skyledger.sources.tables import RawTables
 
-# The calendar can never exceed this many days (about 2,700 years); it bounds
-# the date dimension that every report broadcasts.
-MAX_CALENDAR_DAYS = 1_000_000
-
 
 class EmptyInput(RuntimeError):
     """A build input has no rows, or review and weather days do not overlap."""
@@ -67,8 +63,6 @@ def analysis_range(reviews: DataFrame, weather: DataFrame) -> tuple[dt.date, dt.
     if start > end:
         raise EmptyInput(f"review days {r['lo']}..{r['hi']} and weather days "
                          f"{w['lo']}..{w['hi']} do not overlap")
-    if (end - start).days + 1 > MAX_CALENDAR_DAYS:
-        raise ValueError("analysis range longer than the calendar bound")
     return start, end
 
 

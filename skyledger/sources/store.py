@@ -38,8 +38,9 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def new_build_id(self) -> str:
-        return (time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-                + f"{time.time_ns() % 10**9:09d}-" + uuid.uuid4().hex[:8])
+        now = time.time_ns()
+        return (time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9))
+                + f"{now % 10**9:09d}-" + uuid.uuid4().hex[:8])
 
     def path(self, name: str, build_id: str) -> str:
         return f"{self.root}/{name}/build={build_id}"

@@ -62,6 +62,7 @@ class FactLoader:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         tag = f"{self.stream_name}#{epoch_id}"
         if self.sink.has_tag(tag):
+            self.refresh()
             return
         rest = self.dims["dim_restaurant"]
         selected = select_reviews(batch, rest.select("business_id"), self.listing_rows)
@@ -90,6 +91,10 @@ class FactLoader:
                           F.min("rating").alias("lo"), F.max("rating").alias("hi")))
             counts["precipitation_parts"] = self.sink.write(build_id, "precipitation_parts", parts)
         self.sink.commit(build_id, counts, mode="append", tag=tag)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Store the report anew; a batch replayed after a stop may have missed that."""
         if self.with_report:
             refresh_result(self.sink, "precipitation_report",
                            stored_precipitation_report(self.sink))
@@ -105,6 +110,7 @@ class DailyRatingLoader:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         tag = f"{self.stream_name}#{epoch_id}"
         if self.sink.has_tag(tag):
+            self.refresh()
             return
         seen = _stored_or_empty(self.sink, "counted_reviews", "review_id string")
         pairs = _stored_or_empty(self.sink, "day_users", "review_date date, user_id string")
@@ -122,6 +128,10 @@ class DailyRatingLoader:
             counts[name] = self.sink.write(build_id, name, df)
         self.sink.commit(build_id, counts, mode="append", tag=tag)
         fresh.unpersist()
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Store the ratings anew; a batch replayed after a stop may have missed that."""
         refresh_result(self.sink, "daily_ratings", stored_daily_ratings(self.sink))
 
 
