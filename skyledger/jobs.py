@@ -119,6 +119,24 @@ def create_star_schema(spark: SparkSession, warehouse_dir: str) -> dict[str, int
     return counts
 
 
+def describe_star_schema(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Columns of the stored warehouse tables, their types and the constraints that builds keep."""
+    rows = [(name, column, at, kind, column in schemas.REQUIRED[name], column in schemas.UNIQUE[name],
+             schemas.FOREIGN_KEYS.get(column) if name == "fact_reviews" else None)
+            for name, table in read_warehouse(spark, warehouse_dir).items()
+            for at, (column, kind) in enumerate(table.dtypes, 1)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, position bigint, "
+                                 "data_type string, required boolean, is_unique boolean, refers_to string")
+
+
+def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse, stored apart from the regular one, emptied again; describes its new tables."""
+    target = warehouse_for(spark, data_dir, "reset")
+    build_warehouse_into(spark, data_dir, target)
+    create_star_schema(spark, target)
+    return describe_star_schema(spark, target)
+
+
 def build_warehouse_into(spark: SparkSession, data_dir: str, warehouse_dir: str,
                          params: WarehouseParams = WarehouseParams()) -> DataFrame:
     """Build, validate and store the four tables; one row per table with its row count."""
@@ -257,6 +275,16 @@ def wet_spell_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.wet_spell_ratings(b.dim_date, b.facts)
 
 
+def wet_day_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the reviews on wet days against those on dry days."""
+    from skyledger.operators.joins import join_checked
+    b = build(spark, data_dir)
+    texts = join_checked(b.raw.review.select("review_id", "business_id", "text"),
+                         b.listings.select("business_id"), "business_id", "left_semi",
+                         small_rows=b.listing_rows)
+    return reports.wet_day_terms(b.facts_by_day, texts.select("review_id", "text"))
+
+
 def rating_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of rating on max temperature, precipitation, weekend."""
     return reports.rating_weather_regression(_fd(spark, data_dir))
@@ -542,6 +570,28 @@ def enrich_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_users(store.read("dim_user"), RawTables(spark, data_dir).reviewer)
 
 
+def _merged_weather(spark: SparkSession, data_dir: str, name: str) -> tuple[dict, dict]:
+    """A warehouse stored apart from the regular one, before and after the weather updates."""
+    from skyledger.plans.incremental import merge_weather
+    raw = RawTables(spark, data_dir)
+    store = TableStore(spark, warehouse_for(spark, data_dir, name))
+    build_warehouse_into(spark, data_dir, store.root)
+    before = read_warehouse(spark, store.root)
+    merge_weather(spark, store, raw.review, raw.daily_temperature, raw.daily_precipitation, raw.weather_update)
+    return before, read_warehouse(spark, store.root)
+
+
+def merge_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored calendar after late and corrected weather days were merged into its warehouse."""
+    return _merged_weather(spark, data_dir, "weather-updates")[1]["dim_date"]
+
+
+def compare_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the warehouse that the weather updates added, removed or changed."""
+    from skyledger.plans.audit import compare_warehouses as compare
+    return compare(*_merged_weather(spark, data_dir, "audit"))
+
+
 def store_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table partitioned by year and month (sorted by date_key within each)
     and report the stored layout, read back from the written files."""

@@ -1,7 +1,6 @@
 """Dense surrogate keys 1..n in a chosen order, without a single-partition window.
 
-A global ``row_number()`` pulls every row into one task, so it is used only
-for inputs counted to be small. Otherwise the rows
+A global ``row_number()`` pulls every row into one task. Instead the rows
 are range-partitioned on the ordering columns and sorted within each partition;
 each row records its partition and its position there; the result is
 checkpointed so those positions are fixed; per-partition counts (one row per
@@ -19,35 +18,16 @@ from skyledger.session import checkpoint_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
-# Inputs up to this many rows are numbered by one window in a single task; the
-# count is taken first, so the single task's size is proven small.
-SINGLE_TASK_ROWS = 500_000
-# Target rows per range partition on the distributed path.
-ROWS_PER_PARTITION = 2_000_000
-
-
-def _partitions(df: DataFrame, num_partitions: int | None, rows: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = -(-rows // ROWS_PER_PARTITION) if rows else 1
-    return max(configured, needed)
-
 
 def with_dense_key(df: DataFrame, order_by: list[str], key: str, *, start: int = 0,
-                   num_partitions: int | None = None, rows: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None) -> DataFrame:
     """Add ``key`` numbering rows ``start + 1, start + 2, ...`` in ascending ``order_by``.
 
-    ``start`` lets new rows continue after the largest key already stored;
-    ``rows`` is the input's row count when the caller already knows it.
+    ``start`` lets new rows continue after the largest key already stored. Rows are
+    dealt to as many partitions as the session shuffles to, unless told otherwise.
     """
-    if num_partitions is None:
-        rows = df.count() if rows is None else rows
-        if rows <= SINGLE_TASK_ROWS:
-            numbered = F.row_number().over(Window.orderBy(*order_by)) + F.lit(int(start))
-            return df.withColumn(key, numbered.cast("long"))
     checkpoint_dir(df.sparkSession)
-    n = _partitions(df, num_partitions, rows)
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
               .withColumn("_kp", F.spark_partition_id())
               .withColumn("_kpos", F.monotonically_increasing_id()

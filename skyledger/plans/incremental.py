@@ -4,6 +4,8 @@
   adds new users and new facts with keys continuing after the stored ones, and
   commits only the deltas (appends), so existing rows are never rewritten; only
   the deltas are validated (the stored rows were validated when written).
+* ``merge_weather``: days published late or corrected renew the calendar, and
+  reviews that it newly covers become facts.
 * ``upsert_restaurants``: newly selected listings merge into the restaurant
   dimension without renumbering stored ones.
 * ``enrich_users``: user placeholders are filled from reviewer accounts.
@@ -21,7 +23,7 @@ from skyledger.operators.keys import with_dense_key
 from skyledger.params import WarehouseParams
 from skyledger.plans import warehouse
 from skyledger.plans.reviews import select_reviews
-from skyledger.plans.weather import clean_weather
+from skyledger.plans.weather import clean_weather, correct_weather
 from skyledger.sources.store import TableStore
 
 WAREHOUSE_TABLES = ["dim_date", "dim_restaurant", "dim_user", "fact_reviews"]
@@ -101,6 +103,44 @@ def merge_review_batch(spark: SparkSession, store: TableStore, business: DataFra
     return added
 
 
+def merge_weather(spark: SparkSession, store: TableStore, review: DataFrame, temperature: DataFrame,
+                  precipitation: DataFrame, updates: DataFrame,
+                  params: WarehouseParams = WarehouseParams()) -> dict[str, int]:
+    """Merge late and corrected weather days into the stored warehouse; returns rows written per table.
+
+    ``updates`` holds all days published so far. The calendar, a row a day, is
+    written anew over the range that reviews and corrected weather share. Stored
+    facts stay unwritten; reviews newly in range are appended with keys after the
+    largest. Merging the same updates again writes nothing.
+    """
+    old = stored_tables(store)
+    listings = old["dim_restaurant"].select("business_id", "restaurant_key")
+    rows = listings.count()
+    reviews = select_reviews(review, listings.select("business_id"), rows)
+    weather = correct_weather(clean_weather(temperature, precipitation, params.station), updates,
+                              params.station)
+    start, end = warehouse.analysis_range(reviews, weather)
+    calendar = warehouse.build_dim_date(spark, start, end, weather)
+    fresh = (warehouse.fact_rows(reviews, start, end)
+             .join(old["fact_reviews"].select("review_id"), "review_id", "left_anti"))
+    facts = warehouse.key_facts(fresh, listings, old["dim_user"], rows,
+                                start=_max_key(old["fact_reviews"], "review_fact_key"))
+
+    deltas = {"fact_reviews": facts}
+    merged = {**old, "dim_date": calendar}
+    findings = warehouse.delta_findings(old, deltas, merged).limit(20).collect()
+    if findings:
+        raise ValueError(f"merge validation failed: {[r.asDict() for r in findings]}")
+    same = calendar.exceptAll(old["dim_date"]).isEmpty() and old["dim_date"].exceptAll(calendar).isEmpty()
+    if same and facts.isEmpty():
+        return {"dim_date": 0, "fact_reviews": 0}
+    build_id = store.new_build_id()
+    written = {"dim_date": store.write(build_id, "dim_date", calendar, sort_by=["date_key"]),
+               "fact_reviews": store.write(build_id, "fact_reviews", facts, sort_by=["date_key", "review_fact_key"])}
+    store.commit(build_id, written, mode="append", replaced=("dim_date",))
+    return written
+
+
 def upsert_restaurants(stored: DataFrame, selection: DataFrame) -> DataFrame:
     """Merge selected listings into a stored restaurant dimension.
 

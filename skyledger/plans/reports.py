@@ -234,6 +234,27 @@ def wet_spell_ratings(dim_date: DataFrame, facts: DataFrame) -> DataFrame:
 REGRESSION_TERMS = ["intercept", "max_temp_c", "precipitation_mm", "is_weekend"]
 
 
+def wet_day_terms(facts_by_day: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per word: the facts on wet and on dry days whose text has it, their shares and the ratio.
+
+    ``texts`` has ``review_id`` and ``text``; repeated reviews count once. A word is a
+    run of letters and combining marks, lower-cased.
+    """
+    wet = facts_by_day.select("review_id", "had_precipitation")
+    total = wet.agg(F.count_if("had_precipitation").alias("wet"),
+                    F.count_if(~F.col("had_precipitation")).alias("dry")).first()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{M}]+)"), F.lit(1)))
+    terms = (texts.join(wet, "review_id").dropDuplicates(["review_id"])
+             .select("had_precipitation", F.explode(words).alias("term")))
+    share = lambda count, all_: F.try_divide(F.col(count), F.lit(all_))
+    return (terms.groupBy("term")
+            .agg(F.count_if("had_precipitation").alias("wet_reviews"),
+                 F.count_if(~F.col("had_precipitation")).alias("dry_reviews"))
+            .withColumns({"wet_share": share("wet_reviews", total["wet"]),
+                          "dry_share": share("dry_reviews", total["dry"])})
+            .withColumn("lift", F.try_divide("wet_share", "dry_share")))
+
+
 def rating_weather_regression(fd: DataFrame) -> DataFrame:
     """Ordinary least squares of rating on max temperature, precipitation and weekend.
 

@@ -46,14 +46,36 @@ def clean_weather(temperature: DataFrame, precipitation: DataFrame,
         .select("station_id", parse_compact_date(F.col("date")).alias("date"),
                 parse_decimal(F.col("precipitation")).alias("prcp_in"))
         .where(F.col("date").isNotNull()), FEED_KEY)
-    joined = temp.join(prec, FEED_KEY, "full")
-    return joined.select(
+    return _metrics(temp.join(prec, FEED_KEY, "full"))
+
+
+def _metrics(readings: DataFrame) -> DataFrame:
+    """Readings in °F and inches as rounded metric values."""
+    return readings.select(
         "station_id", "date",
         round1(fahrenheit_to_celsius(F.col("min_f"))).alias("min_temp_c"),
         round1(fahrenheit_to_celsius(F.col("max_f"))).alias("max_temp_c"),
         round1(F.coalesce(inches_to_mm(F.col("prcp_in")), F.lit(0.0))).alias("precipitation_mm"))
 
 
+def correct_weather(weather: DataFrame, updates: DataFrame, station: str | None = None) -> DataFrame:
+    """Cleaned weather with the days that were published later.
+
+    ``updates`` holds all days published so far. The last publication of a day
+    (of equal times, the one with the greatest ``update_id``) replaces its whole
+    reading or adds the day; an unreadable value is missing even if the feed has one.
+    """
+    readings = (_station(updates, station)
+                .select("station_id", parse_compact_date(F.col("date")).alias("date"), F.struct(
+                    "published", "update_id", parse_decimal(F.col("min")).alias("min_f"),
+                    parse_decimal(F.col("max")).alias("max_f"),
+                    parse_decimal(F.col("precipitation")).alias("prcp_in")).alias("reading"))
+                .where(F.col("date").isNotNull()))
+    last = readings.groupBy(*FEED_KEY).agg(F.max("reading").alias("reading"))
+    days = _metrics(last.select(*FEED_KEY, "reading.*"))
+    return weather.join(days, FEED_KEY, "left_anti").unionByName(days)
+
+
 def quarantine_weather(temperature: DataFrame, precipitation: DataFrame) -> DataFrame:
     """Feed rows dropped or read as missing during cleaning, with the first reason that applies."""
     temp = drop_repeats(temperature.select("station_id", "date", "min", "max"), FEED_KEY)

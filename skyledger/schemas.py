@@ -34,6 +34,9 @@ DAILY_TEMPERATURE = _struct(("station_id", S), ("date", S), ("min", S), ("max",
 DAILY_PRECIPITATION = _struct(("station_id", S), ("date", S), ("precipitation", S),
                               ("precipitation_normal", S))
 
+WEATHER_UPDATE = _struct(("update_id", S), ("station_id", S), ("date", S), ("min", S), ("max", S),
+                         ("precipitation", S), ("published", S))
+
 RAW = {
     "business": BUSINESS,
     "review": REVIEW,
@@ -41,6 +44,7 @@ RAW = {
     "weather_station": WEATHER_STATION,
     "daily_temperature": DAILY_TEMPERATURE,
     "daily_precipitation": DAILY_PRECIPITATION,
+    "weather_update": WEATHER_UPDATE,
 }
 
 # Review JSON Lines carry many fields; the fact build needs five of them.

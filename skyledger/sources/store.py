@@ -66,8 +66,10 @@ class TableStore:
         return self.spark.read.parquet(path).count()
 
     def commit(self, build_id: str, row_counts: dict[str, int], mode: str = "replace",
-               tag: str | None = None) -> None:
-        rows = [(build_id, name, int(count), mode, tag) for name, count in row_counts.items()]
+               tag: str | None = None, replaced: tuple[str, ...] = ()) -> None:
+        """Make a build's tables visible together; those in ``replaced`` replace whatever ``mode`` says."""
+        rows = [(build_id, name, int(count), "replace" if name in replaced else mode, tag)
+                for name, count in row_counts.items()]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
          .parquet(f"{self.root}/_commits/build={build_id}"))
 

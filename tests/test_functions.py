@@ -109,11 +109,9 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
     assert tuple(offset) == (101, 5100)
 
 
-def test_counted_input_above_the_single_task_limit_uses_ranges(spark, monkeypatch):
-    from skyledger.operators import keys
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 100)
-    monkeypatch.setattr(keys, "ROWS_PER_PARTITION", 300)
+def test_dense_keys_continue_after_the_largest_stored_one(spark):
     rows = [(f"u{(i * 7919) % 3000:05d}",) for i in range(3000)]
     df = spark.createDataFrame(rows, "k string").repartition(5)
-    got = {r["k"]: r["key"] for r in keys.with_dense_key(df, ["k"], "key", start=10).collect()}
+    got = {r["k"]: r["key"] for r in with_dense_key(df, ["k"], "key", start=10).collect()}
     assert got == {f"u{i:05d}": i + 11 for i in range(3000)}
+    assert with_dense_key(df.where("k is null"), ["k"], "key").count() == 0
