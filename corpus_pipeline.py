@@ -39,8 +39,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of the remaining documents in training sequences."""
-    return jobs.packed(docs)
+    """Pieces of the remaining documents in training sequences, with their token ids."""
+    return jobs.training_sequences(docs)
 
 
 STAGES = [

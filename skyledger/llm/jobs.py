@@ -66,16 +66,16 @@ def _tokenizer(folder: str | None) -> str:
     return tokens.read_tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
-def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents in training sequences of 4,096 ids: a row for each piece, with a digest of its ids."""
-    pieces = packing.pack_documents(docs, _tokenizer(tokenizer_dir), end=2, by_word=True)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents in training sequences of 4,096 ids: a row for each piece, with its ids."""
+    return packing.pack_documents(docs, _tokenizer(tokenizer_dir), end=2, by_word=True)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents of the table in training sequences."""
-    return packed(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """All documents of the table in training sequences, with a digest of each piece's ids."""
+    pieces = training_sequences(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
 
 
 def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
