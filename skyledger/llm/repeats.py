@@ -7,12 +7,14 @@ smaller id. The steps:
    phrases. Equal windows have the same such phrase, and one phrase serves about
    five windows in a row, so only a fifth of all positions is shuffled. Phrases
    of a single document are done with.
-2. Stretches of text whose phrase recurs go to the shard of the first document
-   with that phrase. All documents that share a window with one another there
-   meet in one shard.
-3. A shard compiles its recurring windows into Aho-Corasick automata of a bounded
-   size over word codes and streams its stretches through them, which locates
-   every occurrence.
+2. Stretches of text whose phrase recurs are dealt by document into blocks of a
+   bounded size. Each block asks once for every distinct window that it has, and
+   is told the smallest document with that window if one of its own is larger. A
+   passage that many documents share thus costs a row for each block, not a task
+   for all of its copies.
+3. A block compiles these windows into Aho-Corasick automata of a bounded size over
+   word codes and streams its stretches through them, which locates every
+   occurrence.
 4. The words found are cut out of the documents.
 """
 
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import map_texts
@@ -31,7 +33,7 @@ from skyledger.llm.words import SPACES, Words, covered, mix, split_words, window
 
 WINDOW = 13
 PHRASE = 5
-# Words that a shard handles at once, if no single first document has more.
+# Words of text in a block, about, if no single document has more; windows in an automaton.
 BLOCK_WORDS = 250_000
 
 _RUNS = "runs array<struct<phrase: long, start: int, n: int>>"
@@ -72,7 +74,7 @@ def _runs(texts: DataFrame) -> DataFrame:
 
 
 def _stretches(marked: DataFrame) -> DataFrame:
-    """Word codes of each document's recurring runs, joined where they touch and share a shard."""
+    """Word codes of each document's recurring runs, joined where they touch."""
     def setup():
         def work(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list:
             words = split_words(data, offsets, SPACES, lower=False)
@@ -80,86 +82,77 @@ def _stretches(marked: DataFrame) -> DataFrame:
             made = []
             for k, runs in enumerate(rows.column("_runs")):
                 own = codes[words.doc[k]: words.doc[k + 1]]
-                runs = runs.values
-                start, n, shard = (runs.field(c).to_numpy() for c in ("start", "n", "shard"))
-                order = np.lexsort([start, shard])
-                start, end, shard = start[order], (start + n)[order], shard[order]
-                cut = np.flatnonzero((start[1:] != end[:-1]) | (shard[1:] != shard[:-1])) + 1
-                made.append([{"shard": s, "start": a, "codes": own[a: b + WINDOW - 1]}
-                             for s, a, b in zip(shard[np.r_[0, cut]].tolist(), start[np.r_[0, cut]].tolist(),
-                                                end[np.r_[cut - 1, -1]].tolist())])
+                start, n = (runs.values.field(c).to_numpy() for c in ("start", "n"))
+                order = np.argsort(start)
+                start, end = start[order], (start + n)[order]
+                cut = np.flatnonzero(start[1:] != end[:-1]) + 1
+                made.append([{"start": a, "codes": own[a: b + WINDOW - 1]}
+                             for a, b in zip(start[np.r_[0, cut]].tolist(), end[np.r_[cut - 1, -1]].tolist())])
             return [made]
         return work
     # All columns are read, as where the words are cut: then both uses share one shuffle of the texts.
-    found = map_texts(marked, setup, "_parts array<struct<shard: long, start: int, codes: array<int>>>",
+    found = map_texts(marked, setup, "_parts array<struct<start: int, codes: array<int>>>",
                       keep=["_id"], needs=tuple(marked.columns))
     return found.select(F.col("_id").alias("id"), F.inline("_parts"))
 
 
-def _locate(shard: np.ndarray, doc: np.ndarray, at: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Whether each word lies in a window that the same shard has in a smaller document.
+def _flat(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word codes of all stretches in a row, and where each stretch begins and the last one ends."""
+    return codes.flatten().to_numpy(), np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())])
 
-    ``at`` holds the first word of each stretch; stretches are in order of shard and document.
-    """
-    hashes = mix(codes.astype(np.uint64) + np.uint64(1))
-    key, first = windows(Words(codes, at, at, hashes, at), WINDOW)
-    part = np.searchsorted(at, first, "right") - 1
-    order = np.lexsort([doc[part], key, shard[part]])
-    key, first, part = key[order], first[order], part[order]
-    fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (shard[part[1:]] != shard[part[:-1]])])
-    group = np.cumsum(fresh) - 1
-    head = np.flatnonzero(fresh)
-    later = doc[part] > doc[part[head]][group]
-    recurring = head[np.unique(group[later])]
-    hit = np.zeros(len(codes), bool)
-    if not len(recurring):
-        return hit
-    spoken = codes.tolist()
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for i, s, d in zip(first[recurring].tolist(), shard[part[recurring]].tolist(),
-                       doc[part[recurring]].tolist()):
-        window = tuple(spoken[i: i + WINDOW])
-        automaton.add_word(window, {**automaton.get(window, {}), s: d})
-    automaton.make_automaton()
-    ends = []
-    for p in np.unique(part[later]).tolist():
-        a, s, d = int(at[p]), int(shard[p]), int(doc[p])
-        ends += [a + end for end, owner in automaton.iter(tuple(spoken[a: at[p + 1]]))
-                 if owner.get(s, d) < d]
-    return covered(np.array(ends, int) - WINDOW + 1, WINDOW, len(codes))
-
-
-def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of repeated words; rows come sorted by shard and document."""
-    def done(tables: list[pa.Table]) -> pa.RecordBatch:
-        rows = pa.concat_tables(tables).combine_chunks()
-        shard, doc, start = (rows.column(c).to_numpy() for c in ("shard", "id", "start"))
-        codes = rows.column("codes").combine_chunks()
-        codes = codes.chunk(0) if isinstance(codes, pa.ChunkedArray) else codes
-        at = np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())])
-        hit = _locate(shard, doc, at, codes.flatten().to_numpy())
-        part = np.repeat(np.arange(len(start)), np.diff(at))
-        edge = np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))
-        edge_in = np.concatenate([[False], hit[1:] & hit[:-1] & (part[1:] != part[:-1])]) if len(hit) else hit
-        first = np.union1d(np.flatnonzero(edge == 1), np.flatnonzero(edge_in))
-        last = np.union1d(np.flatnonzero(edge == -1), np.flatnonzero(edge_in))
-        own = part[first]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc[own]), pa.array((start[own] + first - at[own]).astype(np.int32)),
-             pa.array((start[own] + last - at[own]).astype(np.int32))], names=["id", "first", "last"])
-
-    held, size = [], 0
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(window, first, last, at): distinct windows of a block, the smallest and largest document with
+    each, and the word of the largest where it starts."""
     for batch in batches:
-        shard = batch.column("shard").to_numpy()
-        for a, b in zip(*(lambda c: (np.r_[0, c], np.r_[c, len(shard)]))(np.flatnonzero(np.diff(shard)) + 1)):
-            part = pa.Table.from_batches([batch.slice(a, b - a)])
-            if held and size >= BLOCK_WORDS and held[-1].column("shard")[-1].as_py() != shard[a]:
-                yield done(held)
-                held, size = [], 0
-            held.append(part)
-            size += len(part.column("codes").combine_chunks().flatten())
-    if held:
-        yield done(held)
+        codes, begin = _flat(batch.column("codes"))
+        hashes = mix(codes.astype(np.uint64) + np.uint64(1))
+        key, first = windows(Words(codes, begin, begin, hashes, begin), WINDOW)
+        part = np.searchsorted(begin, first, "right") - 1
+        block, doc, start = (batch.column(c).to_numpy()[part] for c in ("block", "id", "start"))
+        order = np.lexsort([doc, key, block])
+        key, block, doc = key[order], block[order], doc[order]
+        fresh = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (block[1:] != block[:-1])][:len(key)])
+        last = np.r_[fresh[1:], len(key)][:len(fresh)] - 1
+        at = (start + first - begin[part])[order[last]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(key[fresh].view(np.int64)), pa.array(doc[fresh]), pa.array(doc[last]),
+             pa.array(at.astype(np.int32))], names=["window", "first", "last", "at"])
+
+
+def _locate(parts: pa.Table, answers: pa.Table, most: int) -> pa.Table:
+    """(id, first, last): spans of a block's words that a smaller document has too.
+
+    ``answers`` names windows by a document of the block and the word ``at`` which they start.
+    """
+    none = pa.table({"id": np.zeros(0, np.int64), "first": np.zeros(0, np.int32), "last": np.zeros(0, np.int32)})
+    if not len(answers) or not len(parts):
+        return none
+    parts = parts.sort_by([("id", "ascending"), ("start", "ascending")]).combine_chunks()
+    doc, start = (parts.column(c).to_numpy() for c in ("id", "start"))
+    codes, begin = _flat(pa.concat_arrays(parts.column("codes").chunks))
+    owner, at, least = (answers.column(c).to_numpy() for c in ("last", "at", "least"))
+    ids, rank = np.unique(doc, return_inverse=True)
+    part = np.searchsorted(rank << 32 | start, np.searchsorted(ids, owner) << 32 | at, "right") - 1
+    place = (begin[part] + at - start[part]).tolist()
+    spoken, least, hits = codes.tolist(), least.tolist(), []
+    for a in range(0, len(place), most):
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for i, smallest in zip(place[a: a + most], least[a: a + most]):
+            automaton.add_word(tuple(spoken[i: i + WINDOW]), smallest)
+        automaton.make_automaton()
+        for d, i, j in zip(doc.tolist(), begin[:-1].tolist(), begin[1:].tolist()):
+            hits += [i + end for end, smallest in automaton.iter(tuple(spoken[i:j])) if smallest < d]
+    hit = covered(np.array(hits, int) - WINDOW + 1, WINDOW, len(codes))
+    # Spans end with their stretch.
+    inner = np.ones(len(codes) + 1, bool)
+    inner[begin] = False
+    before, after = np.r_[False, hit], np.r_[hit, False]
+    first, last = np.flatnonzero(after & ~(before & inner)), np.flatnonzero(before & ~(after & inner))
+    own = np.searchsorted(begin, first, "right") - 1
+    move = start[own] - begin[own]
+    return pa.table({"id": doc[own], "first": (first + move).astype(np.int32),
+                     "last": (last + move).astype(np.int32)})
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -167,14 +160,19 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     ``texts`` has the columns ``_id``, a distinct long that isn't null, and ``text``.
     """
+    most = BLOCK_WORDS
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = lambda c: F.pmod(F.xxhash64(c), F.lit(size // (6 * most) + 1)).alias("block")
     runs = _runs(texts.select(F.col("_id").alias("id"), "text"))
-    firsts = runs.groupBy("phrase").agg(F.min("id").alias("shard"), F.max("id").alias("last"))
-    shared = runs.join(firsts.where("shard < last"), "phrase")
-    lists = (shared.groupBy(F.col("id").alias("_id"))
-             .agg(F.collect_list(F.struct("start", "n", "shard")).alias("_runs")))
-    parts = _stretches(texts.join(lists, "_id"))
-    return (parts.repartition("shard").sortWithinPartitions("shard", "id", "start")
-            .mapInArrow(_found, "id long, first int, last int"))
+    firsts = runs.groupBy("phrase").agg(F.min("id").alias("least"), F.max("id").alias("last"))
+    shared = runs.join(firsts.where("least < last"), "phrase")
+    lists = shared.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
+    parts = _stretches(texts.join(lists, "_id")).select("*", block("id")).repartition("block")
+    asked = parts.sortWithinPartitions("block").mapInArrow(_asked, "window long, first long, last long, at int")
+    least = F.min("first").over(Window.partitionBy("window"))
+    answers = asked.withColumn("least", least).where("least < last").select(block("last"), "last", "at", "least")
+    return (parts.groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(lambda a, b: _locate(a, b, most), "id long, first int, last int"))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from skyledger.llm import repeats
 
 
@@ -41,3 +43,17 @@ def test_rows_without_id_and_empty_table(spark, documents):
     docs = documents([text, text]).selectExpr("if(doc_id = 1, null, doc_id) as doc_id", "text")
     assert {(r.doc_id, r.n_removed) for r in repeats.remove_repeats(docs).collect()} == {(0, 0), (None, 0)}
     assert repeats.remove_repeats(documents([])).count() == 0
+
+
+def test_a_passage_of_all_documents_is_spread_over_tasks(spark, documents, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_WORDS", 300)
+    passage = " ".join(f"p{k}" for k in range(40))
+    docs = documents([f"a{k} {passage} b{k}" for k in range(200)]).withColumn("_id", F.col("doc_id"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        spans = repeats.repeated_spans(docs).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(merging)
+    assert {(r.id, r.first, r.last) for r in spans} == {(k, 1, 41) for k in range(1, 200)}
+    assert len({r.task for r in spans}) > 1
