@@ -51,6 +51,21 @@ def test_licenses_are_found_wherever_they_stand(documents):
     assert (first.containment, first.first_word, first.last_word) == (1.0, 0, 7)
 
 
+def test_related_licenses_are_told_apart(documents):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or (at your "
+           "option) any later version. See the GNU {} Public License for more details.")
+    short = "This work is licensed under the GNU General Public License, version {}."
+    texts = {gnu.format("program", "General", "2", "General"): {"GPL-2.0"},
+             gnu.format("program", "General", "3", "General"): {"GPL-3.0"},
+             gnu.format("program", "Affero General", "3", "Affero General"): {"AGPL-3.0"},
+             gnu.format("library", "Lesser General", "2.1", "Lesser General"): {"LGPL-2.1"},
+             short.format(2) + " " + short.format(3): {"GPL-2.0", "GPL-3.0"},
+             "Text: Creative Commons Attribution-ShareAlike 4.0": {"CC-BY-SA-4.0"}}
+    found = licenses.find_licenses(documents([*texts])).collect()
+    assert [{r.license for r in found if r.doc_id == k} for k in range(len(texts))] == [*texts.values()]
+
+
 def test_empty_table_and_short_template(documents):
     assert licenses.find_licenses(documents([])).count() == 0
     with pytest.raises(ValueError):
