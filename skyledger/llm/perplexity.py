@@ -1,9 +1,9 @@
 """Log probability of documents under a byte model and a word model.
 
-The byte model predicts by partial matching (``ppm``) and fits in every task.
-The word model is a count of every training word, which grows with the corpus
-and fits nowhere. So documents are dealt into blocks of a bounded size; each
-block asks for the counts of its own distinct words and gets back just these.
+The byte model predicts by partial matching (``ppm``), the word model is a count
+of every training word. Both grow with the corpus and fit nowhere. So documents
+are dealt into blocks of a bounded size; each block asks for the counts of its own
+distinct words and the probabilities of its byte strings, and gets back just these.
 """
 
 from __future__ import annotations
@@ -15,48 +15,56 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import ppm
 from skyledger.llm.batches import saved
-from skyledger.llm.words import SPACES, chunks, split_words, text_bytes
+from skyledger.llm.words import SPACES, HashIndex, chunks, split_words, text_bytes
 
 ORDER = 4
 BLOCK_BYTES = 16 << 20
 _END = np.uint64(1)  # stands for the end of a text among the word hashes
 
 
-def _tokens(texts: pa.Array):
-    """Word hashes of a piece of texts at a time, each text closed by its end."""
+def _pieces(texts: pa.Array):
+    """Bytes and offsets of a piece of texts at a time."""
     data, offsets = text_bytes(texts)
     for a, b in chunks(offsets):
-        part = data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a]
-        words = split_words(*part, SPACES)
-        yield np.insert(words.hash, words.doc[1:], _END), words.doc + np.arange(len(words.doc)), part
+        yield data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a]
 
 
-def _block_words(batches):
-    """(word, block, n): every distinct word of a block and its count in the block's training texts."""
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of texts, each closed by its end, and each text's first."""
+    words = split_words(data, offsets, SPACES)
+    return np.insert(words.hash, words.doc[1:], _END), words.doc + np.arange(len(words.doc))
+
+
+def _block_keys(split):
+    """(key, block, n): every distinct key that ``split`` finds in a block, its count in the block's training texts."""
     def done(block: int, parts: list) -> pa.RecordBatch:
         keys, n = (np.concatenate(x) for x in zip(*parts))
         keys, at = np.unique(keys, return_inverse=True)
         n = np.bincount(at, n, len(keys)).astype(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), block)),
-                                           pa.array(n)], names=["word", "block", "n"])
-
-    held, parts = None, []
-    for batch in batches:
-        blocks = batch.column("block").to_numpy()
-        for block in np.unique(blocks):
-            if held is not None and block != held:
-                yield done(held, parts)
-                parts = []
-            held = block
-            rows = batch.filter(pa.array(blocks == block))
-            train, first = rows.column("train").to_numpy(zero_copy_only=False), 0
-            for tokens, at, _ in _tokens(rows.column("text")):
-                mine = train[first: first + len(at) - 1]
-                first += len(at) - 1
-                keys, back = np.unique(tokens, return_inverse=True)
-                parts.append((keys, np.bincount(back, np.repeat(mine, np.diff(at)), len(keys))))
-    if parts:
-        yield done(held, parts)
+                                           pa.array(n)], names=["key", "block", "n"])
+
+    def run(batches):
+        held, parts = None, []
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            for block in np.unique(blocks):
+                if held is not None and block != held:
+                    yield done(held, parts)
+                    parts = []
+                held = block
+                rows = batch.filter(pa.array(blocks == block))
+                train, first = rows.column("train").to_numpy(zero_copy_only=False), 0
+                for piece in _pieces(rows.column("text")):
+                    found, at = split(*piece)
+                    mine = np.repeat(train[first: first + len(at) - 1], np.diff(at))
+                    first += len(at) - 1
+                    keys, n = np.unique(found[mine], return_counts=True)
+                    other = np.unique(found[~mine])
+                    parts += [(keys, n), (other, np.zeros(len(other), np.int64))]
+        if parts:
+            yield done(held, parts)
+    return run
 
 
 def score_documents(docs: DataFrame, train: F.Column, order: int = ORDER, id_column: str = "doc_id",
@@ -73,31 +81,43 @@ def score_documents(docs: DataFrame, train: F.Column, order: int = ORDER, id_col
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce(train, F.lit(False)).alias("train"))
-    model = ppm.train(texts.where("train").select(F.lit(0).alias("label"), "text"), 1, order)
+    pairs = ppm.count_strings(texts.where("train").select(F.lit(0).alias("label"), "text"), 1).toArrow()
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     blocks = size // block_bytes + 1
     dealt = (texts.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)))
              .repartition("block"))
 
-    words = dealt.sortWithinPartitions("block").mapInArrow(_block_words, "word long, block long, n long")
-    counted = words.groupBy("word").agg(F.sum("n").alias("count"), F.collect_list("block").alias("blocks"))
+    asked = lambda split: dealt.sortWithinPartitions("block").mapInArrow(
+        _block_keys(split), "key long, block long, n long")
+    counted = asked(_tokens).groupBy("key").agg(F.sum("n").alias("count"), F.collect_list("block").alias("blocks"))
     # The first block of a word's list also counts it for the size of the vocabulary.
-    answers = counted.select("word", "count", F.posexplode("blocks").alias("place", "block"))
-
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        if not hasattr(model, "index"):
-            model.prepare()
-        word, count, place = (counts.column(c).to_numpy() for c in ("word", "count", "place"))
-        order = np.argsort(word.view(np.uint64))
-        word, count, place = word.view(np.uint64)[order], count[order], place[order]
+    words = counted.select("key", F.col("count").cast("double").alias("value"),
+                           F.posexplode("blocks").alias("place", "block"), F.lit(True).alias("word"))
+    # Both uses read all columns of the same rows: then they share one shuffle.
+    strings = (asked(lambda data, offsets: ppm.strings(data, offsets, order)).where("key is not null")
+               .repartition("key"))
+    counted = strings.groupBy(F.col("key").alias("string")).agg(F.sum("n").alias("n"), F.max("block").alias("block"))
+    scores = ppm.string_scores(counted, pairs, order, blocks).withColumnRenamed("string", "key")
+    strings = strings.join(scores, "key").select("key", F.col("score").alias("value"),
+                                                 F.col("n").cast("int").alias("place"), "block",
+                                                 F.lit(False).alias("word"))
+    answers = words.unionByName(strings)
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        key, value, place, word = (answers.column(c).to_numpy() for c in ("key", "value", "place", "word"))
+        key = key.view(np.uint64)
+        count, place, chance = value[word], place[word], value[~word]
+        words, strings = HashIndex(key[word]), HashIndex(key[~word])
         rows = []
         text = texts.column("text").combine_chunks()
         text = text if isinstance(text, pa.Array) else pa.concat_arrays(text.chunks)
-        for tokens, at, part in _tokens(text):
-            c = count[np.searchsorted(word, tokens)]
+        for piece in _pieces(text):
+            tokens, at = _tokens(*piece)
+            c = count[words.find(tokens)]
             add = lambda x: np.add.reduceat(x, at[:-1])
+            found, begin = ppm.strings(*piece, order)
             rows.append((np.diff(at), add((c > 0).astype(np.int64)), add(np.log10(c + 0.5)),
-                         model.score(*part)[:, 0]))
+                         np.add.reduceat(chance[strings.find(found)], begin[:-1])))
         n, known, base, score = (np.concatenate(x) for x in zip(*rows)) if rows else [np.zeros(0)] * 4
         own = np.zeros(len(n), np.int64)
         own[:1] = ((place == 0) & (count > 0)).sum()
