@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import (decontaminate, language, licenses, neardup, packing, perplexity, quality, repeats,
+from skyledger.llm import (decontaminate, language, licenses, merkle, neardup, packing, perplexity, quality, repeats,
                            tokenfile, tokens, toxicity)
 from skyledger.session import checkpoint_dir
 
@@ -110,3 +110,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in the documents."""
     return licenses.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the hash tree over the table, and a check of its proof.
+
+    The check is also shown failing: where 3 divides the checksum of a document's id, it runs
+    on a copy whose text was put into lower case.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    text = F.when(tampered, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    digest = lambda text: merkle.leaf_digest(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+    rows = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"), digest(text).alias("given"))
+    folded = merkle.root_from(F.col("given"), F.col("merkle.path"))
+    siblings = F.flatten(F.transform("merkle.path", lambda step: step["siblings"]))
+    return (merkle.add_proofs(rows, "lang", "doc_id", "leaf")
+            .select("doc_id", "leaf", "merkle.subroot", "merkle.root",
+                    F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
