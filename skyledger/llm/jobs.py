@@ -8,12 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import (decontaminate, language, licenses, merkle, neardup, packing, perplexity, quality, repeats,
-                           tokenfile, tokens, toxicity)
+from skyledger.llm import (alignment, decontaminate, language, licenses, merkle, neardup, packing, perplexity,
+                           quality, repeats, tokenfile, tokens, toxicity)
+from skyledger.llm.batches import saved
 from skyledger.session import checkpoint_dir
 
 # A vocabulary that folds case and drops white space, so words can be encoded one by one.
 TOKENIZER = "word_bpe_49k.json"
+# Two vocabularies that keep every byte.
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -130,3 +133,14 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", "leaf", "merkle.subroot", "merkle.root",
                     F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"), folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens in two vocabularies line up, and how usual these links are in the corpus."""
+    read = lambda name, mode: open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), mode)
+    with read(ALIGNED_TOKENIZERS[0], "r") as first, read(ALIGNED_TOKENIZERS[1], "rb") as second:
+        found = alignment.align_texts(read_table(spark, data_dir, "documents"), first.read(), second.read(), ["doc_id"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = saved(found.select(*(c for c in found.columns if c != "groups"), digest))
+    return alignment.count_links(stored).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                                                "groups_sha256")
