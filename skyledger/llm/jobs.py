@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import (alignment, decontaminate, language, licenses, merkle, neardup, packing, perplexity,
-                           quality, repeats, tokenfile, tokens, toxicity)
+from skyledger.llm import (alignment, decontaminate, language, licenses, merkle, neardup, neighbours, packing,
+                           perplexity, quality, repeats, tokenfile, tokens, toxicity)
 from skyledger.llm.batches import saved
 from skyledger.session import checkpoint_dir
 
@@ -144,3 +144,10 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     stored = saved(found.select(*(c for c in found.columns if c != "groups"), digest))
     return alignment.count_links(stored).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                                                 "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest others of every vector whose id 20 divides, among all vectors of the table."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    index = saved(neighbours.build_index(vectors, "vec_id", "embedding"))
+    return neighbours.nearest(index, vectors.where(F.col("vec_id") % 20 == 0), "vec_id", "embedding", 20)
