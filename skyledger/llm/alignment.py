@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import map_texts
 
 BLOCK_BYTES = 8 << 20
-# A worker process remembers the ids of so much distinct text, in about 100 MB; then it starts anew.
+# A worker process remembers so much distinct text, in about 200 MB; then it starts anew.
 REMEMBERED_CHARACTERS = 4 << 20
 # Up to the next space after something else than white space.
 WORD = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*|\s+")
@@ -45,19 +45,29 @@ class Lists:
 
     def __init__(self, lists: list, kind: type):
         self.first, self.size, self.data = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind)
-        self.add(lists)
+        self.count = self.used = 0
+        self.add(np.array([len(x) for x in lists], np.int64), np.fromiter(chain.from_iterable(lists), kind))
 
-    def add(self, lists: list) -> None:
-        size = np.array([len(x) for x in lists], np.int64)
-        self.first = np.append(self.first, len(self.data) + np.cumsum(size) - size)
-        self.size = np.append(self.size, size)
-        self.data = np.append(self.data, np.fromiter(chain.from_iterable(lists), self.data.dtype, size.sum()))
+    def add(self, size: np.ndarray, data: np.ndarray) -> None:
+        """Add lists of these sizes, whose numbers stand in a row in ``data``."""
+        self.first = _with(self.first, self.count, self.used + np.cumsum(size) - size)
+        self.size = _with(self.size, self.count, size)
+        self.data = _with(self.data, self.used, data)
+        self.count, self.used = self.count + len(size), self.used + len(data)
 
     def take(self, at: np.ndarray) -> np.ndarray:
         size = self.size[at]
         return self.data[np.arange(size.sum()) + np.repeat(self.first[at] - np.cumsum(size) + size, size)]
 
 
+def _with(array: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``array`` with ``more`` after its used part, in twice the room if it is full."""
+    if used + len(more) > len(array):
+        array = np.concatenate([array[:used], np.zeros((used + 2 * len(more), *array.shape[1:]), array.dtype)])
+    array[used: used + len(more)] = more
+    return array
+
+
 class ByteLevel:
     """A byte-level vocabulary in the JSON format of ``tokenizers``, with ids in the order of merging.
 
@@ -105,45 +115,6 @@ class Pieces:
         return [space if t == " " else ids for t, ids in zip(texts, found)]
 
 
-class Encoder:
-    """Ids of texts in two vocabularies.
-
-    No token of either holds a space after the end of a word, so the tokens of a text are those of
-    its words, each with the white space before it. Distinct words are encoded once and remembered.
-    """
-
-    def __init__(self, byte_level: str, pieces: bytes):
-        self.vocabularies = ByteLevel(byte_level), Pieces(pieces)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known, self.held = {}, 0
-        self.ids = Lists([], np.int64), Lists([], np.int64)
-
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Each text's ids in both vocabularies."""
-        if self.held > REMEMBERED_CHARACTERS:
-            self._forget()
-        words = [WORD.findall(t) for t in texts]
-        new = list({w for found in words for w in found}.difference(self.known))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.held += sum(map(len, new))
-        at = np.fromiter((self.known[w] for found in words for w in found), np.int64)
-        begin = np.cumsum([0] + [len(found) for found in words])
-        out = []
-        for vocabulary, ids in zip(self.vocabularies, self.ids):
-            ids.add(vocabulary.encode(new))
-            ends = np.append(0, np.cumsum(ids.size[at]))[begin]
-            out.append(np.split(ids.take(at), ends[1:-1]) if texts else [])
-        return tuple(out)
-
-
-@lru_cache(maxsize=1)
-def _encoder(byte_level: str, pieces: bytes) -> Encoder:
-    """Kept for the next tasks of the same worker process."""
-    return Encoder(byte_level, pieces)
-
-
 @lru_cache(maxsize=2)
 def _decimals(n: int) -> np.ndarray:
     """The digits of 0 to n - 1, a row each, filled up with zero bytes."""
@@ -208,25 +179,27 @@ def _group_text(a: np.ndarray, b: np.ndarray, first_a: np.ndarray, first_b: np.n
     return text[text > 0], length[np.append(first_a + first_b, len(ids))]
 
 
-def align(texts: list[bytes], a: list[np.ndarray], b: list[np.ndarray], bytes_a: Lists, bytes_b: Lists) -> list:
-    """The columns ``FIELDS`` but for the block, from each text's bytes and its ids in two vocabularies.
+def _given_back(text: np.ndarray, size: np.ndarray, ids: np.ndarray, count: np.ndarray, known: Lists) -> np.ndarray:
+    """Whether each text's ids spell its bytes. Texts of ``size`` bytes and ``count`` ids stand in a row."""
+    at = np.cumsum([0, *count])
+    good = np.diff(np.append(0, np.cumsum(known.size[ids]))[at]) == size
+    wrong = known.take(ids[np.repeat(good, count)]) != text[np.repeat(good, size)]
+    good[np.repeat(np.flatnonzero(good), size[good])[wrong]] = False
+    return good
+
 
-    ``bytes_a`` and ``bytes_b`` are the bytes of every id.
+def align(texts: list[bytes], a: list, b: list, bytes_a: Lists, bytes_b: Lists) -> list:
+    """The columns ``FIELDS`` but for the block, from each text's bytes and its ids in two vocabularies.
 
-    A text whose tokens don't give back its bytes counts as one without tokens.
+    ``bytes_a`` and ``bytes_b`` are the bytes of every id. A text whose tokens don't give back its
+    bytes counts as one without tokens.
     """
-    n = len(texts)
-    for known, ids in ((bytes_a, a), (bytes_b, b)):
-        size = [int(known.size[x].sum()) for x in ids]
-        fits = [s == len(t) for s, t in zip(size, texts)]
-        whole = known.take(np.concatenate([x for x, ok in zip(ids, fits) if ok] + [np.zeros(0, np.int64)]))
-        at = np.cumsum([0] + [s for s, ok in zip(size, fits) if ok])
-        same = iter(whole[p:q].tobytes() for p, q in zip(at, at[1:]))
-        keep = [ok and next(same) == t for t, ok in zip(texts, fits)]
-        a, b = ([x if ok else x[:0] for x, ok in zip(ids, keep)] for ids in (a, b))
-        texts = [t if ok else b"" for t, ok in zip(texts, keep)]
-    at_a, at_b = (np.cumsum([0] + [len(x) for x in ids]) for ids in (a, b))
-    a, b = (np.concatenate([*ids, np.zeros(0, np.int64)]).astype(np.int64) for ids in (a, b))
+    n, text = len(texts), np.frombuffer(b"".join(texts), np.uint8)
+    size, count_a, count_b = (np.fromiter(map(len, x), np.int64, n) for x in (texts, a, b))
+    a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+    good = _given_back(text, size, a, count_a, bytes_a) & _given_back(text, size, b, count_b, bytes_b)
+    a, b = a[np.repeat(good, count_a)], b[np.repeat(good, count_b)]
+    at_a, at_b = (np.append(0, np.cumsum(count * good)) for count in (count_a, count_b))
     ends_a, ends_b = np.cumsum(bytes_a.size[a]), np.cumsum(bytes_b.size[b])
     found = np.array(irregular_groups(ends_a.tolist(), ends_b.tolist()), np.int64).reshape(-1, 4)
     odd_a, odd_b = _marked(len(a), found[:, 0], found[:, 1]), _marked(len(b), found[:, 2], found[:, 3])
@@ -249,6 +222,67 @@ def align(texts: list[bytes], a: list[np.ndarray], b: list[np.ndarray], bytes_a:
             pa.ListArray.from_arrays(pa.array(begin), links)]
 
 
+class Aligner:
+    """Lines up the tokens of texts in two vocabularies.
+
+    No token of either holds a space after the end of a word. So the tokens of a text are those of
+    its words, each with the white space before it, and both kinds end where a word does.
+    Distinct words are encoded and lined up once, and then remembered.
+    """
+
+    def __init__(self, byte_level: str, pieces: bytes):
+        self.vocabularies = ByteLevel(byte_level), Pieces(pieces)
+        self.bytes = [v.bytes for v in self.vocabularies]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.held, self.groups = {}, 0, []
+        # Of each word: its numbers as align() returns them, then whether it has tokens.
+        self.numbers = np.zeros((0, 5), np.int64)
+        self.pairs, self.times = Lists([], np.int64), Lists([], np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.held += sum(map(len, words))
+        ids = (v.encode(words) for v in self.vocabularies)
+        *numbers, groups, links = align([w.encode() for w in words], *ids, *self.bytes)
+        self.numbers = _with(self.numbers, len(self.groups), np.column_stack([*numbers, numbers[0] > 0]))
+        self.groups += groups.to_pylist()
+        pair, n, size = links.flatten(), len(self.bytes[1].size), links.value_lengths().to_numpy()
+        self.pairs.add(size, pair.field("a").to_numpy().astype(np.int64) * n + pair.field("b").to_numpy())
+        self.times.add(size, pair.field("n").to_numpy())
+
+    def align(self, texts: list[str]) -> list:
+        """The columns ``FIELDS`` but for the block."""
+        if self.held > REMEMBERED_CHARACTERS:
+            self._forget()
+        words = [WORD.findall(t) for t in texts]
+        new = set(chain.from_iterable(words)).difference(self.known)
+        if new:
+            self._learn(list(new))
+        places = [list(map(self.known.__getitem__, found)) for found in words]
+        # A word that a vocabulary can't give back leaves its text without tokens.
+        places = [at if self.numbers[at, 4].all() else [] for at in places]
+        at = np.fromiter(chain.from_iterable(places), np.int64)
+        begin = np.cumsum([0] + [len(x) for x in places])
+        numbers = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.numbers[at, :4], axis=0)])[begin], axis=0)
+        doc = np.repeat(np.repeat(np.arange(len(texts)), np.diff(begin)), self.pairs.size[at])
+        wide, many = len(self.bytes[1].size), len(self.bytes[0].size) * len(self.bytes[1].size)
+        pairs, where = np.unique(doc * many + self.pairs.take(at), return_inverse=True)
+        times = np.bincount(where, self.times.take(at), len(pairs))
+        links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in
+                                            (pairs % many // wide, pairs % wide, times)], names=["a", "b", "n"])
+        first = np.searchsorted(pairs, np.arange(len(texts) + 1) * many).astype(np.int32)
+        groups = pa.array([";".join(map(self.groups.__getitem__, x)) for x in places], pa.string())
+        return [*numbers.T, groups, pa.ListArray.from_arrays(pa.array(first), links)]
+
+
+@lru_cache(maxsize=1)
+def _aligner(byte_level: str, pieces: bytes) -> Aligner:
+    """Kept for the next tasks of the same worker process."""
+    return Aligner(byte_level, pieces)
+
+
 def align_texts(docs: DataFrame, byte_level: str, pieces: bytes, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with the tokens of column ``text`` in two vocabularies, lined up.
 
@@ -262,7 +296,7 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: bytes, keep: list[str]
     handled whole, about 100 bytes of memory for each byte of text.
     """
     def setup():
-        encoder = _encoder(byte_level, pieces)
+        aligner = _aligner(byte_level, pieces)
         block, held = TaskContext.get().partitionId() << 32, 0
 
         def work(data, offsets, rows):
@@ -270,9 +304,8 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: bytes, keep: list[str]
             if held > BLOCK_BYTES:
                 block, held = block + 1, 0
             held += len(data)
-            texts = [b" " + data[p:q].tobytes() if q > p else b"" for p, q in zip(offsets, offsets[1:])]
-            ids = encoder.encode([t.decode() for t in texts])
-            return [*align(texts, *ids, *(v.bytes for v in encoder.vocabularies)), np.full(len(texts), block)]
+            texts = [" " + data[p:q].tobytes().decode() if q > p else "" for p, q in zip(offsets, offsets[1:])]
+            return [*aligner.align(texts), np.full(len(texts), block)]
         return work
     return map_texts(docs, setup, FIELDS, keep)
 
