@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.tokens import Encoder, with_end
+from skyledger.llm.tokens import shared_encoder, with_end
 from skyledger.llm.words import chunks, text_bytes
 
 CAPACITY = 4096
@@ -103,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, by_word: bool = Fa
     rows are packed each.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(tokenizer, by_word), Packer(capacity)
+        encoder, packer = shared_encoder(tokenizer, by_word), Packer(capacity)
         base = TaskContext.get().partitionId() << 33
         held: dict[int, tuple] = {}  # ids and row id of documents not fully placed
         number = size = 0

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.tokens import Encoder, lists_of_bytes, with_end
+from skyledger.llm.tokens import shared_encoder, lists_of_bytes, with_end
 from skyledger.llm.words import chunks, text_bytes
 
 MAGIC = b"PFR1"
@@ -111,7 +111,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, by_word:
     tokenizer; for ``by_word`` see ``tokens.Encoder``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = Encoder(tokenizer, by_word), TaskContext.get().partitionId()
+        encoder, shard = shared_encoder(tokenizer, by_word), TaskContext.get().partitionId()
         held: list[tuple] = []
         size = before = 0
 

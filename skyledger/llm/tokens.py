@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 from skyledger.llm.words import SPACES, HashIndex, split_words
 
-# Distinct words whose ids a task remembers, about 100 MB; then it starts anew.
-REMEMBERED_WORDS = 2_000_000
+# Distinct words whose ids a worker process remembers, about 50 MB; then it starts anew.
+REMEMBERED_WORDS = 1_000_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -76,6 +77,12 @@ class Encoder:
         return ids, begin[words.doc]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str, by_word: bool) -> Encoder:
+    """An encoder that the next tasks of a worker process find again, with all words it has learned."""
+    return Encoder(tokenizer, by_word)
+
+
 def with_end(ids: np.ndarray, at: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """The same texts with the id ``end`` after each."""
     return np.insert(ids, at[1:], end), at + np.arange(len(at))
