@@ -27,7 +27,7 @@ DECAY = 0.8  # of a subsequence's weight for each byte between its own
 SPAN = 5  # bytes from a subsequence's first to its last, at most
 NEAR, SAME = 0.6, 0.75  # similarities to a landmark from which a word counts, and counts in full
 _GAPS = [(i, j) for j in range(2, SPAN) for i in range(1, j)]
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 
 
 def subsequences(words: Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
