@@ -22,19 +22,21 @@ def normalize_state(col: Column) -> Column:
     return F.upper(strip_outer(col))
 
 
+# A whole JSON array of strings, and nothing else.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_STRING_ARRAY = rf"(?s)^\s*\[\s*(?:{_STRING}\s*(?:,\s*{_STRING}\s*)*+)?\]\s*$"
+
+
 def flatten_categories(col: Column) -> Column:
     """Categories as one text value.
 
     A JSON array of strings becomes its elements joined by ``', '`` in order and
-    an empty array becomes null; any other text is kept unchanged.
+    an empty array becomes null; any other text is kept unchanged, also one that only
+    begins like an array.
     """
-    as_array = F.from_json(col, "array<string>")
-    is_array = strip_outer(col).startswith("[") & as_array.isNotNull()
-    joined = F.array_join(as_array, ", ")
-    return (F.when(col.isNull(), F.lit(None).cast("string"))
-            .when(is_array, F.when(F.size(as_array) == 0, F.lit(None).cast("string"))
-                  .otherwise(joined))
-            .otherwise(col))
+    as_array = F.when(strip_outer(col).rlike(_STRING_ARRAY), F.from_json(col, "array<string>"))
+    return (F.when(as_array.isNull(), col)
+            .when(F.size(as_array) > 0, F.array_join(as_array, ", ")))
 
 
 def category_matches(flat: Column, pattern: str) -> Column:

@@ -16,10 +16,11 @@ from skyledger.params import WarehouseParams
 from skyledger.plans import reports, warehouse
 from skyledger.plans.warehouse import Build
 from skyledger.sources.store import TableStore
-from skyledger.sources.tables import RawTables
+from skyledger.sources.tables import RawTables, tables_version
 from skyledger.session import warehouse_for
 
 WAREHOUSE_TABLES = ["dim_date", "dim_restaurant", "dim_user", "fact_reviews"]
+BUILD_INPUTS = ["business", "review", "daily_temperature", "daily_precipitation"]
 
 
 def build(spark: SparkSession, data_dir: str, params: WarehouseParams = WarehouseParams(),
@@ -82,7 +83,7 @@ def fact_reviews(spark: SparkSession, data_dir: str,
 
 # ---------------------------------------------------------------- build and store
 
-def write_warehouse(b: Build, store: TableStore) -> dict[str, int]:
+def write_warehouse(b: Build, store: TableStore, tag: str | None = None) -> dict[str, int]:
     """Validate the four tables, then write dimensions first and the fact last.
 
     Nothing is written when validation finds anything. The commit rows that
@@ -101,7 +102,7 @@ def write_warehouse(b: Build, store: TableStore) -> dict[str, int]:
     counts["fact_reviews"] = store.write(build_id, "fact_reviews", tables["fact_reviews"],
                                          cluster_by=["date_key", "review_fact_key"],
                                          sort_by=["date_key", "review_fact_key"])
-    store.commit(build_id, {**counts, "quarantine": quarantined})
+    store.commit(build_id, {**counts, "quarantine": quarantined}, tag=tag)
     return counts
 
 
@@ -140,9 +141,10 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse_into(spark: SparkSession, data_dir: str, warehouse_dir: str,
                          params: WarehouseParams = WarehouseParams()) -> DataFrame:
     """Build, validate and store the four tables; one row per table with its row count."""
+    version = tables_version(spark, data_dir, BUILD_INPUTS)  # before reading: later changes then show
     b = build(spark, data_dir, params, persist=True)
     try:
-        counts = write_warehouse(b, TableStore(spark, warehouse_dir))
+        counts = write_warehouse(b, TableStore(spark, warehouse_dir), version)
     finally:
         b.release()
     return spark.createDataFrame([(n, counts[n]) for n in WAREHOUSE_TABLES],
@@ -169,8 +171,12 @@ def analysis_reports_from(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entry point: the three reports from the stored warehouse of ``data_dir``
-    (built first only when no committed build exists yet)."""
+    """The three reports from the stored warehouse of ``data_dir``; fails if there is none."""
+    return analysis_reports_from(spark, warehouse_for(spark, data_dir))
+
+
+def build_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry point: the three reports from the stored warehouse, brought up to date with the raw tables first."""
     return analysis_reports_from(spark, _built_store(spark, data_dir).root)
 
 
@@ -303,6 +309,20 @@ def _feeds(spark, data_dir):
     return raw.daily_temperature, raw.daily_precipitation
 
 
+def load_weather_files(spark: SparkSession, temperature_path: str, precipitation_path: str,
+                       warehouse_dir: str) -> DataFrame:
+    """Folders of headered weather CSV files as one cleaned table, stored under ``warehouse_dir``.
+
+    Every file's columns are found by its own header. A file without a needed one fails the job
+    before anything is written.
+    """
+    from skyledger.plans.weather import clean_weather as clean
+    from skyledger.sources import csv
+    feeds = (csv.read_headered_csv(spark, temperature_path, csv.TEMPERATURE_COLUMNS),
+             csv.read_headered_csv(spark, precipitation_path, csv.PRECIPITATION_COLUMNS))
+    return _written(TableStore(spark, warehouse_dir), "weather", clean(*feeds))
+
+
 def quarantine_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather feed rows dropped or read as missing, with a reason; stored apart."""
     from skyledger.plans import weather
@@ -343,8 +363,12 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
             partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the table ``name`` of the warehouse folder for ``data_dir`` and read it back."""
+    return _written(TableStore(spark, warehouse_for(spark, data_dir, name)), name, df, partition_by)
+
+
+def _written(store: TableStore, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new committed snapshot of table ``name`` and read it back."""
-    store = TableStore(spark, warehouse_for(spark, data_dir, name))
     build_id = store.new_build_id()
     rows = store.write(build_id, name, df, partition_by=partition_by)
     store.commit(build_id, {name: rows})
@@ -392,6 +416,20 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(located(raw.business), raw.weather_station)
 
 
+def listing_station_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every located listing, the spans of days in which one station in service was the nearest."""
+    from skyledger.plans.station_spans import listing_station_spans as spans
+    raw = RawTables(spark, data_dir)
+    return spans(raw.business, raw.station_history)
+
+
+def review_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review: its weather and its listing's and author's record so far, for training rating models."""
+    from skyledger.plans.features import review_features
+    raw = RawTables(spark, data_dir)
+    return review_features(raw.review, raw.business, raw.weather_station, clean_weather(spark, data_dir))
+
+
 def _city_inputs(spark, data_dir):
     raw = RawTables(spark, data_dir)
     return raw.review, raw.business, raw.weather_station, clean_weather(spark, data_dir)
@@ -552,13 +590,9 @@ def stage_counts(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- stored-warehouse jobs
 
 def _built_store(spark: SparkSession, data_dir: str, suffix: str = "") -> TableStore:
-    """The stored warehouse of ``data_dir``; built now only when none is committed yet.
-
-    Jobs over the stored warehouse read what the last build wrote; run
-    ``build_warehouse`` to refresh it after the raw tables change.
-    """
+    """The stored warehouse of ``data_dir``, built anew if a raw table changed since the last build."""
     store = TableStore(spark, warehouse_for(spark, data_dir, suffix))
-    if store.latest_build() is None:
+    if store.tag_of("fact_reviews") != tables_version(spark, data_dir, BUILD_INPUTS):
         build_warehouse_into(spark, data_dir, store.root)
     return store
 
@@ -570,6 +604,19 @@ def enrich_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_users(store.read("dim_user"), RawTables(spark, data_dir).reviewer)
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
+                      params: WarehouseParams = WarehouseParams()) -> DataFrame:
+    """Bring new listings, reviews and weather days into a stored warehouse; its fact table afterwards."""
+    from skyledger.plans.incremental import refresh
+    store = TableStore(spark, warehouse_dir or warehouse_for(spark, data_dir))
+    b = build(spark, data_dir, params, persist=True)
+    try:
+        refresh(spark, store, b)
+    finally:
+        b.release()
+    return read_warehouse(spark, store.root)["fact_reviews"]
+
+
 def _merged_weather(spark: SparkSession, data_dir: str, name: str) -> tuple[dict, dict]:
     """A warehouse stored apart from the regular one, before and after the weather updates."""
     from skyledger.plans.incremental import merge_weather
@@ -645,7 +692,8 @@ def query_warehouse(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[TableStore, str]:
-    base = warehouse_for(spark, data_dir, name)
+    """Sink and checkpoint of a stream over the tables as they are: a replaced table starts a stream of its own."""
+    base = warehouse_for(spark, data_dir, f"{name}-{tables_version(spark, data_dir, BUILD_INPUTS)[:12]}")
     return TableStore(spark, base + "/sink"), base + "/checkpoint"
 
 

@@ -6,6 +6,8 @@
   the deltas are validated (the stored rows were validated when written).
 * ``merge_weather``: days published late or corrected renew the calendar, and
   reviews that it newly covers become facts.
+* ``refresh``: whole raw tables with new listings, reviews and weather days renew all
+  four tables at once; stored rows keep their keys.
 * ``upsert_restaurants``: newly selected listings merge into the restaurant
   dimension without renumbering stored ones.
 * ``enrich_users``: user placeholders are filled from reviewer accounts.
@@ -141,6 +143,56 @@ def merge_weather(spark: SparkSession, store: TableStore, review: DataFrame, tem
     return written
 
 
+def _with_stored_keys(rows: DataFrame, stored: DataFrame, natural: str, key: str, order: str) -> DataFrame:
+    """``rows`` with the ``key`` that each has in ``stored``; new ones are numbered after the largest, by ``order``."""
+    keys = stored.select(natural, key)
+    fresh = with_dense_key(rows.join(keys, natural, "left_anti"), [order], key, start=_max_key(stored, key))
+    return rows.join(keys, natural).unionByName(fresh)
+
+
+def _content(table: DataFrame) -> tuple:
+    """A table's number of rows and the sum of their hashes: equal for equal rows in any order."""
+    return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38, 0)"))).first())
+
+
+def refresh(spark: SparkSession, store: TableStore, build: warehouse.Build) -> dict[str, int]:
+    """Bring the stored warehouse up to date with a build over whole tables; returns its row counts.
+
+    Afterwards the four tables equal those of the build in everything but surrogate keys: rows
+    stored before keep theirs, and new ones are numbered after the largest. Reviews of new
+    listings count whatever their date. The tables are checked, then written as one complete
+    new set, which a single commit makes current. A run that stops earlier leaves the old
+    set as it was, and one that finds nothing new writes nothing.
+    """
+    old = stored_tables(store)
+    restaurants = _with_stored_keys(build.listings, old["dim_restaurant"], "business_id", "restaurant_key", "business_id")
+    users = _with_stored_keys(warehouse.first_reviews(build.reviews), old["dim_user"], "user_id", "user_key",
+                              "first_review_id")
+    known = (build.facts.join(restaurants.select("business_id", "restaurant_key"), "business_id")
+             .join(users.select("user_id", "user_key"), "user_id"))
+    new = {
+        "dim_date": build.dim_date,
+        "dim_restaurant": warehouse.restaurant_columns(restaurants),
+        "dim_user": users.select("user_key", "user_id", F.lit("N/A").alias("name")),
+        "fact_reviews": _with_stored_keys(known, old["fact_reviews"], "review_id", "review_fact_key", "review_id")
+        .select(*schemas.FACT_REVIEWS.fieldNames()),
+    }
+    new = {name: table.checkpoint() for name, table in new.items()}
+    findings = warehouse.validation_findings(new).limit(20).collect()
+    if findings:
+        raise ValueError(f"refresh validation failed: {[r.asDict() for r in findings]}")
+    content = {name: _content(table) for name, table in new.items()}
+    if all(content[name] == _content(old[name]) for name in new):
+        return {name: rows for name, (rows, _) in content.items()}
+    build_id = store.new_build_id()
+    counts = {name: store.write(build_id, name, new[name], sort_by=[new[name].columns[0]])
+              for name in ("dim_date", "dim_restaurant", "dim_user")}
+    by_day = ["date_key", "review_fact_key"]
+    counts["fact_reviews"] = store.write(build_id, "fact_reviews", new["fact_reviews"], cluster_by=by_day, sort_by=by_day)
+    store.commit(build_id, counts)
+    return counts
+
+
 def upsert_restaurants(stored: DataFrame, selection: DataFrame) -> DataFrame:
     """Merge selected listings into a stored restaurant dimension.
 

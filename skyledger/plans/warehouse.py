@@ -87,7 +87,11 @@ def build_dim_date(spark: SparkSession, start: dt.date, end: dt.date,
 
 def build_dim_restaurant(listings: DataFrame, start: int = 0) -> DataFrame:
     """Selected listings keyed 1..n in business_id order, ratings renamed."""
-    keyed = with_dense_key(listings, ["business_id"], "restaurant_key", start=start)
+    return restaurant_columns(with_dense_key(listings, ["business_id"], "restaurant_key", start=start))
+
+
+def restaurant_columns(keyed: DataFrame) -> DataFrame:
+    """Keyed listings as rows of the restaurant dimension."""
     return keyed.select(
         "restaurant_key", "business_id", "name", "categories", "city", "state", "postal_code",
         "latitude", "longitude", F.col("stars").alias("business_stars"),

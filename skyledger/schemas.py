@@ -37,6 +37,9 @@ DAILY_PRECIPITATION = _struct(("station_id", S), ("date", S), ("precipitation",
 WEATHER_UPDATE = _struct(("update_id", S), ("station_id", S), ("date", S), ("min", S), ("max", S),
                          ("precipitation", S), ("published", S))
 
+STATION_HISTORY = _struct(("span_id", S), ("station_id", S), ("latitude", D), ("longitude", D),
+                          ("opened", T.DateType()), ("closed", T.DateType()))
+
 RAW = {
     "business": BUSINESS,
     "review": REVIEW,
@@ -45,6 +48,7 @@ RAW = {
     "daily_temperature": DAILY_TEMPERATURE,
     "daily_precipitation": DAILY_PRECIPITATION,
     "weather_update": WEATHER_UPDATE,
+    "station_history": STATION_HISTORY,
 }
 
 # Review JSON Lines carry many fields; the fact build needs five of them.

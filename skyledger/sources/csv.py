@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +12,38 @@ TEMPERATURE_COLUMNS = ["station_id", "date", "min", "max"]
 PRECIPITATION_COLUMNS = ["station_id", "date", "precipitation"]
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at ``path`` that are not empty, grouped by their first line.
+
+    Files and headers come to the driver, which lists the files for any read anyway.
+    """
+    lines = (spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+             .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at")))
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return {r.header: r.files for r in groups.orderBy("header").collect()}
+
+
 def read_headered_csv(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
-    """Read every value as text and select ``required`` by trimmed header name.
+    """Every value as text, in the columns ``required``, found by each file's own trimmed header.
 
-    Spark binds an explicit CSV schema by position and keeps header padding, so
-    the header is read as is, its names trimmed, and columns picked by name,
-    whatever their order. A missing path or a missing header fails.
+    Spark takes one order of columns for all files of a read. So files are read in groups of
+    the same header, whose columns are picked by name. Files may differ in the order of
+    columns and hold further ones. A file without a required column fails the read, and the
+    error names it; so does a missing path.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "FAILFAST").csv(path))
-    trimmed = raw.toDF(*[c.strip() for c in raw.columns])
-    missing = [c for c in required if c not in trimmed.columns]
-    if missing:
-        raise ValueError(f"{path}: missing header(s) {missing}")
-    return trimmed.select(*required)
+    groups = files_by_header(spark, path)
+    if not groups:
+        raise ValueError(f"{path}: no file with a header")
+    parts = []
+    for files in groups.values():
+        raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST").csv(files)
+        trimmed = raw.toDF(*[c.strip() for c in raw.columns])
+        missing = [c for c in required if c not in trimmed.columns]
+        if missing:
+            raise ValueError(f"{files[0]}: missing header(s) {missing}")
+        parts.append(trimmed.select(*required))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_weather_csv(spark: SparkSession, temperature_path: str,

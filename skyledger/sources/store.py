@@ -83,6 +83,14 @@ class TableStore:
         commits = self._commits()
         return commits is not None and not commits.where(F.col("tag") == tag).isEmpty()
 
+    def tag_of(self, name: str) -> str | None:
+        """The tag of the commit that last replaced a table."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        own = commits.where((F.col("table_name") == name) & (F.col("mode") == "replace"))
+        return own.agg(F.max_by("tag", "build_id")).first()[0]
+
     def latest_build(self) -> str | None:
         """Newest build that replaced tables (the base of every table's current state)."""
         commits = self._commits()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
@@ -17,6 +19,18 @@ def read_raw_as_is(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tables_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A text that changes whenever a file of these tables is added, removed or replaced."""
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((name, file.getPath().getName(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
+
+
 class RawTables:
     """The raw tables of one folder, read lazily on first use."""
 

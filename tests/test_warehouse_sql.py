@@ -39,7 +39,7 @@ def test_matches_sql_odd(spark, duck_odd, name, sql, ordered):
 def test_build_and_reports_from_store(spark, duck_sf001):
     counts = jobs.build_warehouse(spark, data_dir("sf0.01"))
     assert_matches_sql(counts, duck_sf001, ref.BUILD_WAREHOUSE_SQL)
-    assert_matches_sql(jobs.analysis_reports(spark, data_dir("sf0.01")), duck_sf001,
+    assert_matches_sql(jobs.build_and_report(spark, data_dir("sf0.01")), duck_sf001,
                        ref.ANALYSIS_REPORTS_SQL)
 
 
