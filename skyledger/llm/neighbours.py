@@ -170,7 +170,8 @@ def nearest(index: DataFrame, queries: DataFrame, id_column: str, vector_column:
     queries = _named(queries, id_column, vector_column)
     groups = max(LEAST_GROUPS, -(-index.count() // GROUP_SHARDS))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    # Both sides number blocks and groups in the same type: only then are equal numbers dealt alike.
+    numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     shard = F.pmod(F.xxhash64(F.element_at("ids", 1)), F.lit(groups))
     left = queries.select("*", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), numbers(groups).alias("group"))
     right = index.select("*", numbers(blocks).alias("block"), shard.alias("group"))

@@ -19,7 +19,15 @@ def small_trees(monkeypatch):
     monkeypatch.setattr(neighbours, "QUERY_BLOCK", 20)
 
 
-def test_factor_one_is_exact(spark, small_trees):
+@pytest.fixture
+def many_partitions(spark):
+    """Small partitions stay apart, as large ones do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_factor_one_is_exact(spark, small_trees, many_partitions):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(8, 6))
     vectors = centres[rng.integers(0, 8, 700)] * rng.uniform(0.2, 3, (700, 1)) + rng.normal(size=(700, 6)) / 10
