@@ -17,7 +17,7 @@ from skyledger.plans import reports, warehouse
 from skyledger.plans.warehouse import Build
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import RawTables, tables_version
-from skyledger.session import warehouse_for
+from skyledger.session import checkpoint_dir, warehouse_for
 
 WAREHOUSE_TABLES = ["dim_date", "dim_restaurant", "dim_user", "fact_reviews"]
 BUILD_INPUTS = ["business", "review", "daily_temperature", "daily_precipitation"]
@@ -617,6 +617,16 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return read_warehouse(spark, store.root)["fact_reviews"]
 
 
+def recommend_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten restaurants for every reviewer, learned from the facts whose review_id doesn't end in A.
+
+    The others are held out to measure the recommendations.
+    """
+    from skyledger.plans.recommend import recommend
+    checkpoint_dir(spark)
+    return recommend(build(spark, data_dir).fact_reviews.where(~F.col("review_id").endswith("A")))
+
+
 def _merged_weather(spark: SparkSession, data_dir: str, name: str) -> tuple[dict, dict]:
     """A warehouse stored apart from the regular one, before and after the weather updates."""
     from skyledger.plans.incremental import merge_weather
