@@ -701,9 +701,9 @@ def query_warehouse(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[TableStore, str]:
+def _stream_paths(spark: SparkSession, data_dir: str, name: str, inputs: list[str]) -> tuple[TableStore, str]:
     """Sink and checkpoint of a stream over the tables as they are: a replaced table starts a stream of its own."""
-    base = warehouse_for(spark, data_dir, f"{name}-{tables_version(spark, data_dir, BUILD_INPUTS)[:12]}")
+    base = warehouse_for(spark, data_dir, f"{name}-{tables_version(spark, data_dir, inputs)[:12]}")
     return TableStore(spark, base + "/sink"), base + "/checkpoint"
 
 
@@ -728,7 +728,7 @@ def stream_fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming load of the review table into facts against the built dimensions."""
     from skyledger.streaming import reviews as streaming
     store = _built_store(spark, data_dir)
-    sink, checkpoint = _stream_paths(spark, data_dir, "stream-facts")
+    sink, checkpoint = _stream_paths(spark, data_dir, "stream-facts", BUILD_INPUTS)
     stream_facts_from(spark, store.root, review_files(data_dir), "*.parquet", sink, checkpoint)
     return streaming.stored_facts(sink)
 
@@ -737,7 +737,7 @@ def stream_precipitation_report(spark: SparkSession, data_dir: str) -> DataFrame
     """The wet/dry report kept current while reviews stream in."""
     from skyledger.streaming import reviews as streaming
     store = _built_store(spark, data_dir)
-    sink, checkpoint = _stream_paths(spark, data_dir, "stream-report")
+    sink, checkpoint = _stream_paths(spark, data_dir, "stream-report", BUILD_INPUTS)
     stream_facts_from(spark, store.root, review_files(data_dir), "*.parquet", sink, checkpoint,
                       with_report=True)
     return streaming.stored_result(sink, "precipitation_report",
@@ -757,7 +757,7 @@ def stream_daily_ratings_from(spark: SparkSession, folder: str, file_glob: str,
 
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review day: running count, mean stars and distinct authors over all listings."""
-    sink, checkpoint = _stream_paths(spark, data_dir, "stream-daily")
+    sink, checkpoint = _stream_paths(spark, data_dir, "stream-daily", ["review"])
     return stream_daily_ratings_from(spark, review_files(data_dir), "*.parquet", sink, checkpoint)
 
 
