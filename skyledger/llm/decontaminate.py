@@ -88,7 +88,7 @@ def _scan(block: Ngrams, share: int):
             bits = [np.packbits(hit[i:j]).tobytes() if n else None
                     for n, i, j in zip(n_hit, words.doc, words.doc[1:])]
             return [words.counts, n_hit, (n_hit > 0) & (share * n_hit >= words.counts), bits,
-                    [sorted(x) for x in items]]
+                    [sorted(x, key=lambda item: (item is None, item or 0)) for x in items]]
         return work
     return setup
 
@@ -103,7 +103,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] |
     is hit; ``hit_words``, a bit per word (null without hits); ``items``, the
     ids of the benchmark items found. Words are runs of letters and digits, A-Z
     folded. Null and empty texts have no words and are never contaminated; an
-    item without words matches nothing; repeated items are all reported. ``keep``
+    item without words matches nothing; repeated items are all reported, and those
+    without an id once, as a null at the end. ``keep``
     names the columns of ``docs`` to return, all by default.
     """
     names = docs.columns if keep is None else keep

@@ -54,3 +54,9 @@ def test_empty_tables(spark, documents):
     assert decontaminate.find_contamination(documents([]), bench).count() == 0
     row = decontaminate.find_contamination(documents(["a b"]), bench).first()
     assert (row.n_words, row.n_hit, row["items"], row.contaminated) == (2, 0, [], False)
+
+
+def test_items_without_an_id(spark, documents):
+    bench = spark.createDataFrame([(None, "owl of"), (3, "owl of"), (None, "the owl"), (1, "red")], "item_id long, text string")
+    row = decontaminate.find_contamination(documents(["the owl of red"]), bench).first()
+    assert (row.n_hit, row["items"], row.contaminated) == (4, [1, 3, None], True)
