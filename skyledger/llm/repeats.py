@@ -8,7 +8,8 @@ smaller id. The steps:
    five windows in a row, so only a fifth of all positions is shuffled. Phrases
    of a single document are done with.
 2. Stretches of text whose phrase recurs are dealt by document into blocks of a
-   bounded size. Each block asks once for every distinct window that it has, and
+   bounded size, copies of one text into the same few blocks. Each block asks once
+   for every distinct window that it has, and
    is told the smallest document with that window if one of its own is larger. A
    passage that many documents share thus costs a row for each block, not a task
    for all of its copies.
@@ -28,15 +29,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import map_texts
+from skyledger.llm.batches import map_texts, saved
 from skyledger.llm.words import SPACES, Words, covered, mix, split_words, windows
+from skyledger.operators.joins import join_checked
 
 WINDOW = 13
 PHRASE = 5
 # Words of text in a block, about, if no single document has more; windows in an automaton.
 BLOCK_WORDS = 250_000
 
-_RUNS = "runs array<struct<phrase: long, start: int, n: int>>"
+_RUNS = "runs array<struct<phrase: long, start: int, n: int, shared: boolean, copy: int>>"
 
 
 def phrase_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,18 +61,53 @@ def phrase_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return phrase[begin], first[begin], np.diff(np.append(begin, len(first))), doc[begin]
 
 
+def _copies(phrase: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run, whether another document of the piece has its phrase, and how many runs before it do."""
+    order = np.argsort(phrase, kind="stable")
+    phrase, doc = phrase[order], doc[order]
+    first = np.flatnonzero(np.r_[True, phrase[1:] != phrase[:-1]][:len(phrase)])
+    size = np.diff(np.r_[first, len(phrase)])
+    shared, copy = np.zeros(len(phrase), bool), np.zeros(len(phrase), np.int32)
+    shared[order] = np.repeat(doc[first] != doc[first + size - 1], size)
+    copy[order] = np.arange(len(phrase)) - np.repeat(first, size)
+    return shared, np.where(shared, copy, 0).astype(np.int32)
+
+
 def _runs(texts: DataFrame) -> DataFrame:
+    """Runs of each document whose phrase another document has too.
+
+    A piece of the texts knows the phrases that several of its documents share. Only the first
+    run of these has to meet the runs of other pieces; the rest are dealt apart from it, so that
+    a phrase of very many documents doesn't fill one task.
+    """
     def setup():
         def work(data: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch) -> list:
             words = split_words(data, offsets, SPACES, lower=False)
             phrase, start, n, doc = phrase_runs(words)
             fields = [pa.array(phrase.view(np.int64)), pa.array((start - words.doc[doc]).astype(np.int32)),
-                      pa.array(n.astype(np.int32))]
-            runs = pa.StructArray.from_arrays(fields, ["phrase", "start", "n"])
+                      pa.array(n.astype(np.int32)), *map(pa.array, _copies(phrase, doc))]
+            runs = pa.StructArray.from_arrays(fields, ["phrase", "start", "n", "shared", "copy"])
             at = np.searchsorted(doc, np.arange(len(offsets)))
             return [pa.ListArray.from_arrays(pa.array(at, pa.int32()), runs)]
         return work
-    return map_texts(texts, setup, _RUNS, keep=["id"]).select("id", F.inline("runs"))
+    runs = map_texts(texts, setup, _RUNS, keep=["id"]).select("id", F.inline("runs"))
+    alike = Window.partitionBy("phrase", "copy")
+    return (runs.withColumn("least", F.min("id").over(alike)).withColumn("last", F.max("id").over(alike))
+            .where("shared or least < last").select("id", "phrase", "start", "n"))
+
+
+def _dealt(runs: DataFrame, blocks: int, most: int) -> DataFrame:
+    """(_id, _runs, block): the runs of each document and the block that it goes to.
+
+    Documents with the same smallest phrase, as copies have, share a block. If they have more than
+    ``most`` windows together, they share as many blocks as that takes.
+    """
+    lists = saved(runs.groupBy(F.col("id").alias("_id")).agg(
+        F.collect_list(F.struct("start", "n")).alias("_runs"), F.min("phrase").alias("theme"), F.sum("n").alias("n")))
+    large = saved(lists.groupBy("theme").agg((F.floor(F.sum("n") / most) + 1).alias("parts")).where("parts > 1"))
+    part = F.pmod(F.xxhash64("_id"), F.coalesce("parts", F.lit(1)))
+    return (join_checked(lists, large, "theme", "left")
+            .select("_id", "_runs", F.pmod(F.xxhash64("theme", part), F.lit(blocks)).alias("block")))
 
 
 def _stretches(marked: DataFrame) -> DataFrame:
@@ -92,8 +129,8 @@ def _stretches(marked: DataFrame) -> DataFrame:
         return work
     # All columns are read, as where the words are cut: then both uses share one shuffle of the texts.
     found = map_texts(marked, setup, "_parts array<struct<start: int, codes: array<int>>>",
-                      keep=["_id"], needs=tuple(marked.columns))
-    return found.select(F.col("_id").alias("id"), F.inline("_parts"))
+                      keep=["_id", "block"], needs=tuple(marked.columns))
+    return found.select(F.col("_id").alias("id"), "block", F.inline("_parts"))
 
 
 def _flat(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,8 +139,8 @@ def _flat(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(window, first, last, at): distinct windows of a block, the smallest and largest document with
-    each, and the word of the largest where it starts."""
+    """(block, window, first, last, at): distinct windows of a block, the smallest and largest document
+    with each, and the word of the largest where it starts."""
     for batch in batches:
         codes, begin = _flat(batch.column("codes"))
         hashes = mix(codes.astype(np.uint64) + np.uint64(1))
@@ -116,8 +153,8 @@ def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.r_[fresh[1:], len(key)][:len(fresh)] - 1
         at = (start + first - begin[part])[order[last]]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(key[fresh].view(np.int64)), pa.array(doc[fresh]), pa.array(doc[last]),
-             pa.array(at.astype(np.int32))], names=["window", "first", "last", "at"])
+            [pa.array(block[fresh]), pa.array(key[fresh].view(np.int64)), pa.array(doc[fresh]),
+             pa.array(doc[last]), pa.array(at.astype(np.int32))], names=["block", "window", "first", "last", "at"])
 
 
 def _locate(parts: pa.Table, answers: pa.Table, most: int) -> pa.Table:
@@ -162,15 +199,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """
     most = BLOCK_WORDS
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block = lambda c: F.pmod(F.xxhash64(c), F.lit(size // (6 * most) + 1)).alias("block")
-    runs = _runs(texts.select(F.col("_id").alias("id"), "text"))
-    firsts = runs.groupBy("phrase").agg(F.min("id").alias("least"), F.max("id").alias("last"))
-    shared = runs.join(firsts.where("least < last"), "phrase")
-    lists = shared.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
-    parts = _stretches(texts.join(lists, "_id")).select("*", block("id")).repartition("block")
-    asked = parts.sortWithinPartitions("block").mapInArrow(_asked, "window long, first long, last long, at int")
+    lists = _dealt(_runs(texts.select(F.col("_id").alias("id"), "text")), size // (6 * most) + 1, most)
+    parts = _stretches(texts.join(lists, "_id")).repartition("block")
+    asked = parts.sortWithinPartitions("block").mapInArrow(
+        _asked, "block long, window long, first long, last long, at int")
     least = F.min("first").over(Window.partitionBy("window"))
-    answers = asked.withColumn("least", least).where("least < last").select(block("last"), "last", "at", "least")
+    answers = asked.withColumn("least", least).where("least < last").select("block", "last", "at", "least")
     return (parts.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(lambda a, b: _locate(a, b, most), "id long, first int, last int"))
 
