@@ -11,7 +11,9 @@ logarithmic scale, so registers of similar sets are often equal. The steps:
    bucket. Each bucket first compares its members with one of them, its hub, and
    those still apart with several more, which joins a large group of copies by a
    number of comparisons linear in its size. Only pairs that are in different
-   components after that are compared directly.
+   components after that are compared directly. In a crowded bucket, as pages with
+   one template make, two lone members are compared only if they share one of their
+   rarest shingles, which no pair that reaches the threshold fails to do.
 3. A pair goes on if the likelihood of its registers, given both set sizes,
    doesn't rule out the threshold. The full sets decide.
 """
@@ -39,6 +41,7 @@ LEAST_ESTIMATE = 0.60
 MOST_BITS = 48
 BLOCK = 1000  # members of a component, and strays, that one task compares at a time
 HUBS = (1, 8)  # of a bucket in each round
+CROWD = 32  # lone members of a bucket that are compared without looking at their rarest shingles
 
 _RNG = np.random.default_rng(7)
 _FLIP = _RNG.integers(0, 2**64, BANDS * ROWS, dtype=np.uint64)
@@ -241,12 +244,18 @@ def _strays(labelled: DataFrame, bits: DataFrame, sets: DataFrame) -> DataFrame:
 
     Of any two, one is outside the bucket's largest component. These strays are
     compared with the bucket's other components, a block of strays against a block
-    of members at a time; only links leave the task.
+    of members at a time; only links leave the task. Lone members of crowded
+    buckets are paired by their rarest shingles instead.
     """
     parts = labelled.groupBy("bucket", "component", "alone").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("bucket", "main.component"))
-    strays = labelled.join(mixed.withColumnRenamed("component", "main"), "bucket").where("component != main")
+    mixed = (parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("n"),
+                                         F.count_if("alone").alias("lone"))
+             .where("n > 1").select("bucket", "main.component", (F.col("lone") > CROWD).alias("crowded")))
+    # Whether a stray faces single members (true) and larger components (false) of its bucket.
+    faces = F.when(F.col("alone") & F.col("crowded"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    strays = (labelled.join(mixed.withColumnRenamed("component", "main"), "bucket").where("component != main")
+              .withColumn("single", F.explode(faces)))
+    crowded = labelled.where("alone").join(mixed.where("crowded").select("bucket"), "bucket").select("id").distinct()
     others = (parts.join(mixed.select("bucket"), "bucket")
               .select("bucket", F.col("component").alias("other"), F.col("alone").alias("single"))
               .join(bits.select(F.col("id").alias("other"), F.col("bits").alias("theirs")), "other"))
@@ -256,7 +265,11 @@ def _strays(labelled: DataFrame, bits: DataFrame, sets: DataFrame) -> DataFrame:
     wanted = (F.col("component") != F.col("other")) & (
         ~F.col("single") | (apart <= MOST_BITS) &
         (~F.col("alone") | (F.col("other") == F.col("main")) | (F.col("id") > F.col("other"))))
-    facing = saved(strays.join(bits, "id").join(others, "bucket").where(wanted).select("id", "other").distinct())
+    facing = strays.join(bits, "id").join(others, ["bucket", "single"]).where(wanted).select("id", "other")
+    rare = (_sharing_rare_shingles(join_checked(sets, saved(crowded), "id", "left_semi")).join(bits, "id")
+            .join(bits.select(F.col("id").alias("other"), F.col("bits").alias("theirs")), "other")
+            .where(apart <= MOST_BITS).select("id", "other"))
+    facing = saved(facing.union(rare).distinct())
     members = labelled.select("id", F.col("component").alias("other")).distinct()
 
     blocks = lambda rows, name: rows.groupBy("other").agg((F.floor((F.count(F.lit(1)) - 1) / BLOCK) + 1).alias(name))
@@ -270,6 +283,26 @@ def _strays(labelled: DataFrame, bits: DataFrame, sets: DataFrame) -> DataFrame:
             .cogroup(spread(members, "down", "across").groupBy(*key)).applyInArrow(_compare, "a long, b long"))
 
 
+def _sharing_rare_shingles(sets: DataFrame) -> DataFrame:
+    """Pairs (id, other) of sets that may reach the threshold, by the shingles that fewest sets have.
+
+    Of two sets that share 3/4 of their union, the smaller one has at least 6/7 of its shingles in
+    common with the other, and the larger one 3/4. In one order of all shingles, the first seventh of the
+    smaller set (and one more) therefore meets the first quarter of the larger one (and one more).
+    Shingles of a template come last in the order, so its pages don't meet by them.
+    """
+    rows = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    spread = saved(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")))
+    order = F.sort_array(F.collect_list(F.struct("sets", "shingle")))
+    ordered = rows.join(spread, "shingle").groupBy("id", "n").agg(order.alias("order"))
+    first = saved(ordered.select("id", "n", F.posexplode(F.slice("order", F.lit(1), F.floor(F.col("n") / 4).cast("int") + 1)))
+                  .where("col.sets > 1").select("id", "n", "pos", "col.shingle"))
+    smaller = first.where(F.col("pos") <= F.floor(F.col("n") / 7))
+    larger = first.select(F.col("id").alias("other"), F.col("n").alias("m"), "shingle")
+    return (smaller.join(larger, "shingle").where("4 * n >= 3 * m and (n < m or n = m and id < other)")
+            .select("id", "other").distinct())
+
+
 def _compare(strays: pa.Table, members: pa.Table) -> pa.Table:
     """Pairs of a stray and a member whose full sets reach the threshold."""
     def flat(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

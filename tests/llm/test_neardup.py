@@ -54,6 +54,24 @@ def test_groups_match_brute_force(spark, documents):
     assert got == brute_force(texts)
 
 
+def test_crowded_buckets_lose_no_link(spark, documents, monkeypatch):
+    monkeypatch.setattr(neardup, "CROWD", 0)
+    monkeypatch.setattr(neardup, "HUBS", (1,))
+    texts = corpus(random.Random(4))
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept)
+           for r in neardup.near_duplicates(documents(texts)).collect()}
+    assert got == brute_force(texts)
+
+
+def test_pages_of_one_template_are_not_paired(spark):
+    def pages(own):
+        # 200 shingles a page, some of them its own.
+        return spark.createDataFrame([(k, [*range(200 - own), *range(1000 * k + 1000, 1000 * k + 1000 + own)])
+                                      for k in range(60)], "id long, shingles array<long>")
+    assert neardup._sharing_rare_shingles(pages(38)).count() == 0  # similarity 0.68
+    assert neardup._sharing_rare_shingles(pages(28)).count() == 60 * 59 // 2  # 0.754
+
+
 def test_estimate_is_near_the_true_similarity():
     rng = np.random.default_rng(5)
     for share in (0.3, 0.75, 0.95):
