@@ -63,7 +63,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         path = self.path(name, build_id)
         writer.parquet(path)
-        return self.spark.read.parquet(path).count()
+        return self.spark.read.schema(df.schema).parquet(path).count()
 
     def commit(self, build_id: str, row_counts: dict[str, int], mode: str = "replace",
                tag: str | None = None, replaced: tuple[str, ...] = ()) -> None:
@@ -121,11 +121,10 @@ class TableStore:
         if not ids:
             raise WarehouseMissing(f"no committed table {name!r} under {self.root}")
         paths = [self.path(name, b) for b in ids]
-        frames = [self.spark.read.option("basePath", p).parquet(p) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        if len(paths) == 1:
+            return self.spark.read.option("basePath", paths[0]).parquet(paths[0])
+        # One scan over all parts, however many deltas were appended.
+        return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("build")
 
     def exists(self, name: str) -> bool:
         return bool(self.snapshots(name))

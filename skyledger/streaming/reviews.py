@@ -24,20 +24,28 @@ from skyledger import schemas
 from skyledger.operators.keys import with_dense_key
 from skyledger.plans import warehouse
 from skyledger.plans.reviews import counted_reviews, select_reviews
-from skyledger.sources.store import TableStore
+from skyledger.sources.store import TableStore, WarehouseMissing
+
+# Files that wait are taken together up to this size. Each batch compares its reviews with all
+# stored ids and commits several tables, so a batch for each small file would cost far more.
+BATCH_BYTES = 2 << 30
 
 
 def review_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                  max_files_per_batch: int = 1) -> DataFrame:
-    """Raw review files of ``folder`` (matching ``file_glob``) as a stream."""
+                  batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Raw review files of ``folder`` (matching ``file_glob``) as a stream.
+
+    A batch has up to ``batch_bytes`` of files, or one larger file.
+    """
     return (spark.readStream.schema(schemas.REVIEW).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files_per_batch).parquet(folder))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(folder))
 
 
 def _stored_or_empty(store: TableStore, name: str, schema: str) -> DataFrame:
-    if store.exists(name):
+    try:
         return store.read(name)
-    return store.spark.createDataFrame([], schema)
+    except WarehouseMissing:
+        return store.spark.createDataFrame([], schema)
 
 
 def _max_key(df: DataFrame, col: str) -> int:

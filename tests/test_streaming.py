@@ -69,3 +69,15 @@ def test_fact_stream_matches_batch_facts(spark, duck_sf001, scratch):
                        warehouse_sql.RATING_BY_PRECIPITATION_SQL)
     kept = stored_result(sink, "precipitation_report", "had_precipitation boolean")
     assert_matches_sql(kept, duck_sf001, warehouse_sql.RATING_BY_PRECIPITATION_SQL)
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    from skyledger.streaming import reviews as streaming
+    landing, sizes = scratch + "/landing", []
+    read_raw(spark, data_dir("sf0.001"), "review").repartition(6).write.parquet(landing)
+    stream = streaming.review_stream(spark, landing)
+    streaming.run_available(stream, lambda batch, n: sizes.append(batch.count()), scratch + "/ck1")
+    assert sizes == [spark.read.parquet(landing).count()]
+    streaming.run_available(streaming.review_stream(spark, landing, batch_bytes=1),
+                            lambda batch, n: sizes.append(batch.count()), scratch + "/ck2")
+    assert len(sizes) == 7 and sum(sizes[1:]) == sizes[0]
