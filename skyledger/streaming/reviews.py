@@ -77,7 +77,7 @@ class FactLoader:
         stored = _stored_or_empty(self.sink, "fact_reviews", schemas.FACT_REVIEWS.simpleString())
         seen_q = _stored_or_empty(self.sink, "quarantine", "review_id string, reason string, "
                                   "user_id string, business_id string, stars double, date date")
-        fresh = selected.join(stored.select("review_id"), "review_id", "left_anti")
+        fresh = selected.join(stored.select("review_id"), "review_id", "left_anti").persist()
         quarantine = (warehouse.quarantined_in_range(fresh, self.start, self.end)
                       .join(seen_q.select("review_id", "reason"), ["review_id", "reason"],
                             "left_anti"))
@@ -99,6 +99,7 @@ class FactLoader:
                           F.min("rating").alias("lo"), F.max("rating").alias("hi")))
             counts["precipitation_parts"] = self.sink.write(build_id, "precipitation_parts", parts)
         self.sink.commit(build_id, counts, mode="append", tag=tag)
+        fresh.unpersist()
         self.refresh()
 
     def refresh(self) -> None:

@@ -81,3 +81,18 @@ def test_small_files_share_a_batch(spark, scratch):
     streaming.run_available(streaming.review_stream(spark, landing, batch_bytes=1),
                             lambda batch, n: sizes.append(batch.count()), scratch + "/ck2")
     assert len(sizes) == 7 and sum(sizes[1:]) == sizes[0]
+
+
+def test_facts_in_many_batches_match_one_batch(spark, scratch):
+    from skyledger.streaming import reviews as streaming
+    landing, found = scratch + "/landing", []
+    _land(_split_reviews(spark, scratch, parts=3), landing)
+    jobs.build_warehouse_into(spark, data_dir("sf0.01"), scratch + "/wh")
+    for size in (1, streaming.BATCH_BYTES):
+        sink = TableStore(spark, f"{scratch}/sink{size}")
+        loader = streaming.FactLoader(jobs.read_warehouse(spark, scratch + "/wh"), sink, "s", with_report=True)
+        streaming.run_available(streaming.review_stream(spark, landing, batch_bytes=size), loader, f"{scratch}/ck{size}")
+        assert len(sink.snapshots("fact_reviews")) == (3 if size == 1 else 1)
+        found.append((sorted(streaming.stored_facts(sink).drop("review_fact_key").collect()),
+                      sorted(streaming.stored_precipitation_report(sink).collect())))
+    assert found[0] == found[1] and found[0][0]
