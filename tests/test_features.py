@@ -93,3 +93,20 @@ def test_spans_match_a_look_at_every_day(spark):
     assert found == expected
     assert listing_station_spans(business, stations).count() == runs
     assert listing_station_spans(business, stations.limit(0)).count() == 0
+
+
+def test_spans_of_a_crowded_town_with_many_stations(spark):
+    rng = random.Random(3)
+    history = [(f"s{k}", f"ST{k:04}", round(rng.gauss(39.5, 2), 2), round(rng.gauss(-119.5, 2), 2), day(a := rng.randrange(3000)),
+                None if rng.random() < 0.3 else day(a + rng.randrange(900))) for k in range(700)]
+    places = {f"b{k:04}": (39.52 + rng.random() / 20, -119.85 + rng.random() / 20) for k in range(station_spans.GROUP + 500)}
+    business = spark.createDataFrame([listing(k, p) for k, p in places.items()], schemas.BUSINESS)
+    spans = listing_station_spans(business, spark.createDataFrame(history, schemas.STATION_HISTORY)).collect()
+    assert {r.business_id for r in spans} == set(places)
+    for n in range(0, 3900, 300):
+        found = {r.business_id: r.station_id for r in spans
+                 if r.valid_from <= day(n) and (r.valid_to is None or day(n) <= r.valid_to)}
+        serving = [s for s in history if s[4] <= day(n) and (s[5] is None or day(n) <= s[5])]
+        for key in list(places)[::50]:
+            best = min(((station_spans._distance(*places[key], s[2], s[3]), s[1]) for s in serving), default=(0, None))
+            assert found.get(key) == best[1]
