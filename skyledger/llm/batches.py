@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from skyledger.llm.words import CHUNK_BYTES, chunks, text_bytes
-from skyledger.session import checkpoint_dir
 
 Work = Callable[[np.ndarray, np.ndarray, pa.RecordBatch], list]
 
@@ -48,14 +46,3 @@ def map_texts(docs: DataFrame, setup: Callable[[], Work], fields: str,
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in names), *made],
                                                  names=[*names, *new.names])
     return needed.mapInArrow(run, schema)
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    This cuts the lineage: a lost executor costs no more than rereading a file.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

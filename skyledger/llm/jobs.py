@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import (alignment, decontaminate, language, licenses, merkle, neardup, neighbours, packing,
                            perplexity, quality, repeats, tokenfile, tokens, toxicity)
-from skyledger.llm.batches import saved
-from skyledger.session import checkpoint_dir
+from skyledger.session import checkpoint_dir, saved
 
 # A vocabulary that folds case and drops white space, so words can be encoded one by one.
 TOKENIZER = "word_bpe_49k.json"

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import saved
 from skyledger.operators.keys import with_dense_key
+from skyledger.session import saved
 
 FANOUT = 8
 BLOCK_LEVELS = 3

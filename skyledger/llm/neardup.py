@@ -25,10 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import map_texts, saved
+from skyledger.llm.batches import map_texts
 from skyledger.llm.words import SPACES, mix, split_words, windows
 from skyledger.operators.graph import connected_components
 from skyledger.operators.joins import join_checked
+from skyledger.session import saved
 
 SHINGLE = 5
 SIMILARITY = 75  # per cent of the union that two documents must share

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import ppm
-from skyledger.llm.batches import saved
 from skyledger.llm.words import SPACES, HashIndex, chunks, split_words, text_bytes
+from skyledger.session import saved
 
 ORDER = 4
 BLOCK_BYTES = 8 << 20

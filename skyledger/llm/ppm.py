@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import saved
 from skyledger.llm.words import SPACES, HashIndex, chunks, text_bytes
+from skyledger.session import saved
 
 # Neither byte occurs in UTF-8: they mark the start and the end of a text.
 START, END = 0xFE, 0xFF

@@ -29,9 +29,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import map_texts, saved
+from skyledger.llm.batches import map_texts
 from skyledger.llm.words import SPACES, Words, covered, mix, split_words, windows
 from skyledger.operators.joins import join_checked
+from skyledger.session import saved
 
 WINDOW = 13
 PHRASE = 5

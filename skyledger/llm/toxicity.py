@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import map_texts, saved
+from skyledger.llm.batches import map_texts
 from skyledger.llm.words import SPACES, HashIndex, Words, split_words
+from skyledger.session import saved
 
 SAMPLE_ROWS = 10_000  # labelled texts that a model learns from, at most
 LANDMARKS = 64

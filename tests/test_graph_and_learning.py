@@ -63,3 +63,16 @@ def test_polarity_beats_the_bar(spark):
     baseline = sum(r["label"] == (share >= 0.5) for r in rows) / len(rows)
     assert accuracy >= 0.80
     assert accuracy >= baseline + 0.10, (accuracy, baseline)
+
+
+def test_components_of_long_chains_move_little_data(spark, monkeypatch):
+    from skyledger.operators import graph
+    kept, saved = [], graph.saved
+    monkeypatch.setattr(graph, "saved", lambda df: kept.append(saved(df)) or kept[-1])
+    # Chains of 200 numbers, in order and shuffled.
+    order = {n: n if n < 1000 else 1000 + n * 7919 % 1000 for n in range(2000)}
+    nodes = spark.range(2000)
+    pairs = spark.createDataFrame([(order[n], order[n + 1]) for n in range(1999) if n % 200 != 199], "src long, dst long")
+    got = {r.id: r.component for r in connected_components(nodes, undirected_edges(pairs, nodes)).collect()}
+    assert got == {order[n]: min(order[m] for m in range(n - n % 200, n - n % 200 + 200)) for n in range(2000)}
+    assert sum(df.count() for df in kept if "src" in df.columns) < 2 * 1990
