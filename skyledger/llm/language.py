@@ -1,7 +1,9 @@
 """Language identification by code length.
 
 One byte-context model per language (``ppm``) is trained on labelled texts. A
-text's language is the one whose model gives it the shortest code.
+text's language is the one whose model gives it the shortest code. Contexts are equally
+long however much text there is to learn from. The models' size is bounded by the byte
+strings that a language's spelling allows.
 """
 
 from __future__ import annotations

@@ -26,9 +26,6 @@ from skyledger.session import saved
 # Neither byte occurs in UTF-8: they mark the start and the end of a text.
 START, END = 0xFE, 0xFF
 SYMBOLS = 255  # all bytes but START can be predicted
-# Strings that a model may hold, some 60 MB in a task. A model that would be larger is built
-# with shorter contexts.
-MAX_STRINGS = 2_000_000
 _TRAIN_BYTES = 1 << 22
 
 
@@ -95,13 +92,13 @@ def count_strings(texts: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("label", "string").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, labels: int, order: int, most: int = MAX_STRINGS) -> "Model":
+def train(texts: DataFrame, labels: int, order: int, most: int | None = None) -> "Model":
     """A model of each label 0..labels-1 with contexts of up to ``order`` bytes.
 
-    All texts count. The deepest model with at most ``most`` strings is taken.
+    All texts count. With ``most``, the deepest model of at most that many strings is taken.
     """
     counts = saved(count_strings(texts, order))
-    while order > 1 and counts.count() > most:
+    while most is not None and order > 1 and counts.count() > most:
         order -= 1
         short = F.col("string").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
         counts = saved(counts.groupBy("label", short.alias("string")).agg(F.sum("n").alias("n")))

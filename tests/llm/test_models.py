@@ -95,3 +95,11 @@ def test_languages(spark, documents):
     assert all(found[k].lang_pred == lang and found[k].score > 0.5 for k, _, lang in rows[:60])
     assert {found[k].lang_pred for k in (900, 901, 902)} == {"und"} and found[903].lang_pred == "de"
     assert language.LanguageModel(docs.where("false")).predict(docs).where("lang_pred = 'und'").count() == len(rows)
+
+
+def test_languages_keep_their_contexts_with_much_text(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789!#$%&()*+,-./:;<=>?@[]^_{|}~"
+    rng = random.Random(7)
+    rows = [("".join(rng.choices(letters, k=100_000)), "en") for _ in range(28)]
+    model = language.LanguageModel(spark.createDataFrame(rows, "text string, lang string")).model
+    assert model.order == language.ORDER and len(model.counted[0][0]) > 2_000_000
