@@ -66,3 +66,11 @@ def test_streams_read_one_file_and_a_folder_of_parts_alike(spark, scratch):
     counts = {r[0]: r[1] for r in jobs.stream_daily_ratings(spark, data_dir("sf0.001")).select("review_date", "num_reviews").collect()}
     parts = {r[0]: r[1] for r in jobs.stream_daily_ratings(spark, scratch + "/parts").select("review_date", "num_reviews").collect()}
     assert counts and counts == parts
+
+
+def test_json_lines_are_written_by_every_task(spark, scratch):
+    from skyledger.sources.jsonl import write_jsonl
+    for tasks, files in ((1, 2), (8, 8)):
+        write_jsonl(spark.range(0, 80, 1, tasks), f"{scratch}/{tasks}")
+        written = spark.read.text(f"{scratch}/{tasks}")
+        assert written.count() == 80 and len(written.inputFiles()) == files
