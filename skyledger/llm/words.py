@@ -89,8 +89,11 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES,
-                lower: bool = True) -> Words:
-    """Words of the documents that ``offsets`` marks in ``data``; ``lower`` folds A-Z."""
+                lower: bool = True, cuts: np.ndarray | None = None) -> Words:
+    """Words of the documents that ``offsets`` marks in ``data``; ``lower`` folds A-Z.
+
+    ``cuts`` tells for each pair of bytes whether a word also ends between them.
+    """
     if lower:
         fold = np.arange(256, dtype=np.uint8)
         fold[65:91] += 32
@@ -100,6 +103,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACE
     word = inside[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[1:-1] |= cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     first = word.copy()
     first[1:] &= ~word[:-1] | edge[1:-1]
     last = word.copy()

@@ -2,10 +2,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from skyledger.llm import packing, tokenfile, tokens
+from skyledger.llm.words import text_bytes
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = [None, "", " \n", "The cat's  sat.", "ÉTÉ é été\t日本語 x", "it's 2024! <|endoftext|> <|ENDOFTEXT|> a<|endoftext|>b",
@@ -29,6 +31,27 @@ def expected(tokenizer, texts, end):
     return [whole.encode(t or "", add_special_tokens=False).ids + [end] for t in texts]
 
 
+def test_words_and_marks_are_learned_once(tokenizer):
+    encoder = tokens.Encoder(tokenizer, by_word=True)
+    names, marks = ["cat", "don", "x9", "été", "e\u0301a"], [".", ",", "!?", ")", "'s", "'Tis", "<|endoftext|>", "-'"]
+    texts = [f"{a}{m}{b} {m}{a}" for a in names for m in marks for b in names]
+    data, offsets = text_bytes(pa.array(texts))
+    ids, at = encoder.encode(data, offsets)
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [x[:-1] for x in expected(tokenizer, texts, 0)]
+    plain = tokens.Encoder(tokenizer, by_word=True)
+    plain.encode(*text_bytes(pa.array([f"({a}{m}" for a in names[:3] for m in marks[:4]])))
+    assert plain.index.size == 1 + 3 + 4
+
+
+def test_more_distinct_words_than_are_remembered(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 500)
+    encoder = tokens.Encoder(tokenizer, by_word=True)
+    for size in (300, 2500, 400):
+        text = " ".join(f"w{k * size}" for k in range(size))
+        ids, _ = encoder.encode(*text_bytes(pa.array([text])))
+        assert ids.tolist() == expected(tokenizer, [text], 0)[0][:-1]
+
+
 def test_segments_round_trip():
     rng = np.random.default_rng(9)
     for ids in (np.zeros(0), np.full(300, 7), rng.integers(0, 50_000, 1000),
